@@ -39,15 +39,16 @@ from wayfare.operators.enrich import sized_broadcast
 from wayfare.workspace import work_dir
 
 
-def _plus_product(base: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
+def _plus_product(base: DataFrame, matrix: DataFrame, vector: DataFrame, partitions: int) -> DataFrame:
     """``base + matrix @ vector`` over vectors of (node, v); one aggregate.
 
     ``base`` must hold every node, so nodes without inflow keep their value.
+    The sum is shuffled into ``partitions`` partitions by node.
     """
     flows = vector.join(matrix, vector["node"] == matrix["src"]).select(
         F.col("dst").alias("node"), (F.col("v") * F.col("w")).alias("v")
     )
-    return base.unionByName(flows).groupBy("node").agg(F.sum("v").alias("v"))
+    return base.unionByName(flows).repartition(partitions, "node").groupBy("node").agg(F.sum("v").alias("v"))
 
 
 def _square(matrix: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def pagerank(
     max_doublings: int = 3,
     max_square_products: int = 50_000_000,
     max_broadcast_edges: int = 2_000_000,
+    nodes_per_partition: int = 200_000,
     node_col: str = "node",
     rank_col: str = "rank",
 ) -> DataFrame:
@@ -109,17 +111,19 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col("node").alias(node_col), F.lit(None).cast("double").alias(rank_col))
 
+    # Rank vectors hold one row per node; size their shuffles by that count.
+    parts = max(1, -(-n // nodes_per_partition))
     series = nodes.select("node", F.lit(1.0 / n).alias("v"))  # c_1 = b
     for _ in range(max_doublings):
         if _square_products(matrix) > max_square_products:
             break
-        series = _plus_product(series, sized_broadcast(matrix, max_broadcast_edges), series).checkpoint()
+        series = _plus_product(series, sized_broadcast(matrix, max_broadcast_edges), series, parts).checkpoint()
         matrix = _square(matrix).checkpoint()
 
     step = sized_broadcast(matrix, max_broadcast_edges)
     x = last_cut = series
     for iteration in range(1, max_iterations + 1):
-        x = _plus_product(series, step, x)
+        x = _plus_product(series, step, x, parts)
         if iteration % check_every == 0 or iteration == max_iterations:
             x = x.checkpoint()
             delta = (

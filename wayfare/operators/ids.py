@@ -8,7 +8,8 @@ gives the same ids, whatever the partitioning or executor losses.
     id = file_ordinal * 2**FILE_SHIFT + row_index_in_file
 
 ``file_ordinal`` numbers the input files in path order. The list of files is
-tiny next to the data, so ranking it costs one small aggregate.
+tiny next to the data (Spark's driver already holds it to plan the scan), so
+it is ranked in one small aggregate and broadcast to the scan tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.enrich import sized_broadcast
 
 FILE_SHIFT = 36  # up to 2**36 rows per file, 2**27 files
 _FILE = "__source_file"
@@ -44,7 +44,7 @@ def with_row_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
         .distinct()
         .withColumn("__file_ordinal", F.row_number().over(Window.orderBy(_FILE)) - 1)
     )
-    joined = positioned.join(sized_broadcast(files), _FILE, "left")
+    joined = positioned.join(F.broadcast(files), _FILE, "left")
     return joined.select(
         compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col),
         *[F.col(c) for c in df.columns],

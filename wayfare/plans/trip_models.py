@@ -14,6 +14,7 @@ row never straddle training and evaluation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -29,6 +30,7 @@ from wayfare.operators.graph import pagerank
 from wayfare.operators.regression import fit_two_regressors
 from wayfare.plans import inputs
 from wayfare.plans.borough_reports import BOROUGH
+from wayfare.workspace import work_dir
 
 HOLDOUT_PERCENT = 20
 
@@ -129,11 +131,13 @@ def trip_duration_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
             LinearRegression(featuresCol="features", labelCol="minutes", solver="normal", regParam=1e-3),
         ]
     )
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(train)
     train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("minutes").alias("mean")).first()
     scored = model.transform(test)
     err = F.col("prediction") - F.col("minutes")
     base_err = F.lit(train_stats["mean"]) - F.col("minutes")
+    train.unpersist()
     return scored.agg(
         F.lit("linear_onehot").alias("model"),
         F.lit(train_stats["n"]).cast("long").alias("train_rows"),
@@ -185,10 +189,12 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
         ]
     )
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(train)
+    train_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    train.unpersist()
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    train_rate = train.agg(F.avg("label")).first()[0] or 0.0
     majority = 1.0 if train_rate >= 0.5 else 0.0
     return scored.agg(
         F.lit("logistic").alias("model"),
@@ -206,6 +212,7 @@ def trip_segments_clustering(spark: SparkSession, source_dir: str, k: int = 5, s
     every plausible trip with a positive total. Returns one row per segment,
     numbered by ascending mean distance, with its size, share and means.
     """
+    work_dir(spark)
     trips = _plausible_with_features(spark, source_dir).where(F.col("total_amount") > 0)
     feats = trips.select(
         "trip_distance",
@@ -222,6 +229,7 @@ def trip_segments_clustering(spark: SparkSession, source_dir: str, k: int = 5, s
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40),
         ]
     )
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(feats)
     assigned = model.transform(feats)
     summary = assigned.groupBy("cluster").agg(
@@ -232,7 +240,7 @@ def trip_segments_clustering(spark: SparkSession, source_dir: str, k: int = 5, s
     )
     # At most k rows: the unpartitioned windows are over the segment summary only.
     everything = Window.partitionBy()
-    return summary.select(
+    result = summary.select(
         (F.row_number().over(Window.orderBy("avg_distance", "cluster")) - 1).alias("segment"),
         "trips",
         (F.col("trips") / F.sum("trips").over(everything)).alias("share"),
@@ -240,3 +248,7 @@ def trip_segments_clustering(spark: SparkSession, source_dir: str, k: int = 5, s
         "avg_minutes",
         "avg_total",
     ).orderBy("segment")
+    # The k summary rows are kept so the cached features can be released.
+    result = result.checkpoint()
+    feats.unpersist()
+    return result
