@@ -44,6 +44,11 @@ def prepare(trips: DataFrame) -> DataFrame:
     return with_time_features(with_row_ids(trips, "trip_id"))
 
 
+def prepared_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prepared trips of :func:`prepare_trips`, computed lazily, not written."""
+    return prepare(inputs.trips(spark, source_dir))
+
+
 def prepare_trips(
     spark: SparkSession, source_dir: str, output: str | None = None, month: str = "trips"
 ) -> DataFrame:

@@ -104,7 +104,11 @@ def read_csv(
     header: bool = True,
 ) -> DataFrame:
     """Read a headed CSV. With ``schema`` no inference pass is made."""
-    reader = spark.read.option("header", header)
+    reader = (
+        spark.read.option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
