@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.functions.numeric import exact_mean_sql
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import DUCK_DAY_NAME, DUCK_DOW, duck_mean
 from wayfare.sources.tables import register_views
@@ -20,10 +21,8 @@ def expose_trip_views(spark: SparkSession, source_dir: str) -> None:
 
 
 # Passenger statistics over trips with at least one passenger.
-PASSENGER_STATS_SQL = """
-SELECT CASE WHEN COUNT(passenger_count) > 0
-            THEN CAST(SUM(CAST(passenger_count AS DECIMAL(38, 6))) AS DOUBLE) / COUNT(passenger_count)
-       END AS avg_passengers,
+PASSENGER_STATS_SQL = f"""
+SELECT {exact_mean_sql('passenger_count')} AS avg_passengers,
        CAST(MIN(passenger_count) AS BIGINT) AS min_passengers,
        CAST(MAX(passenger_count) AS BIGINT) AS max_passengers
 FROM trips
@@ -44,12 +43,14 @@ ORDER BY trips DESC, day_name ASC
 """
 
 # The ten busiest borough-to-borough routes; both boroughs must be known.
-TOP_ROUTES_SQL = """
+# Means are exact (see wayfare.functions.numeric), so they do not depend on
+# how the trips are partitioned.
+TOP_ROUTES_SQL = f"""
 SELECT pu.Borough AS pickup_borough,
        dz.Borough AS dropoff_borough,
        COUNT(*) AS trips,
-       CAST(SUM(CAST(t.trip_distance AS DECIMAL(38, 6))) AS DOUBLE) / COUNT(t.trip_distance) AS avg_distance,
-       CAST(SUM(CAST(t.total_amount AS DECIMAL(38, 6))) AS DOUBLE) / COUNT(t.total_amount) AS avg_fare
+       {exact_mean_sql('t.trip_distance')} AS avg_distance,
+       {exact_mean_sql('t.total_amount')} AS avg_fare
 FROM trips t
 LEFT JOIN zones pu ON t.PULocationID = pu.LocationID
 LEFT JOIN zones dz ON t.DOLocationID = dz.LocationID
