@@ -60,3 +60,9 @@ def test_top_k_without_global_sort(spark, small_dir):
 def test_per_group_ranking_limits_before_shuffle(spark, small_dir):
     plan = plan_of(wc.top_words_per_book(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_chart_feeds_scan_trips_once(spark, small_dir):
+    plan = plan_of(br.trip_chart_feeds(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*total_amount", plan)) == 1
+    assert "Expand" in plan

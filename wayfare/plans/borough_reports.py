@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.numeric import exact_mean
@@ -325,27 +325,50 @@ def trips_fare_extremes_by_borough(spark: SparkSession, source_dir: str) -> Data
 
 
 def trip_chart_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dashboard series: trips per hour, trips per weekday, mean fare per borough."""
-    trips = inputs.trips(spark, source_dir)
-    hourly = (
-        trips.where(F.col(PICKUP).isNotNull())
-        .groupBy(F.hour(PICKUP).alias("position"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("hourly").alias("feed"), "position", F.col("position").cast("string").alias("label"), F.col("n").cast("double").alias("value"))
+    """Dashboard series: trips per hour, trips per weekday, mean fare per borough.
+
+    All three series come from one scan and one shuffle of the trips:
+    grouping sets aggregate by pickup hour, by weekday and by pickup zone at
+    once. The zone rows then get their borough and every series is finished
+    in one small re-aggregation of those few hundred rows.
+    """
+    trips = inputs.trips(spark, source_dir).select(
+        F.hour(PICKUP).alias("hour"),
+        F.dayofweek(PICKUP).alias("dow"),
+        "PULocationID",
+        F.col(PICKUP).isNotNull().alias("has_pickup"),
+        F.when(F.col("total_amount") > 0, F.col("total_amount")).alias("fare"),
+    )
+    fare = mean_of("value", F.col("fare"))
+    sets = trips.groupingSets([["hour"], ["dow"], ["PULocationID"]], "hour", "dow", "PULocationID").agg(
+        F.count_if("has_pickup").alias("n"), *fare.partial_aggs(), F.grouping_id().alias("gid")
     )
-    weekly = (
-        trips.where(F.col(PICKUP).isNotNull())
-        .groupBy(F.dayofweek(PICKUP).alias("position"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("weekly").alias("feed"), "position", day_name(F.col("position")).alias("label"), F.col("n").cast("double").alias("value"))
+    # grouping_id bits follow (hour, dow, PULocationID): 3 = by hour, 5 = by weekday, 6 = by zone.
+    gid = F.col("gid")
+    kept = sets.where(
+        ((gid == 3) & F.col("hour").isNotNull())
+        | ((gid == 5) & F.col("dow").isNotNull())
+        | ((gid == 6) & (F.col("value__c") > 0))
     )
-    fares = by_pickup_borough(
-        trips.where(F.col("total_amount") > 0), inputs.zones(spark, source_dir), [mean_of("value", F.col("total_amount"))]
+    named = lookup(kept, inputs.zones(spark, source_dir), "LocationID", {"pickup": "PULocationID"}, BOROUGH)
+    keyed = named.select(
+        F.when(gid == 3, "hourly").when(gid == 5, "weekly").otherwise("fare_by_borough").alias("feed"),
+        F.when(gid == 3, F.col("hour")).when(gid == 5, F.col("dow")).alias("key"),
+        F.when(gid == 3, F.col("hour").cast("string"))
+        .when(gid == 5, day_name(F.col("dow")))
+        .otherwise(F.col("pickup_borough"))
+        .alias("label"),
+        "n",
+        *[F.col(c) for c in sets.columns if c.startswith("value__")],
     )
-    ranked = top_k_per_group(
-        fares.withColumn("__all", F.lit(0)), ["__all"], [F.desc("value"), F.asc_nulls_last("pickup_borough")], 1 << 30, "position"
-    ).select(F.lit("fare_by_borough").alias("feed"), "position", F.col("pickup_borough").alias("label"), "value")
-    return hourly.unionByName(weekly).unionByName(ranked).orderBy("feed", "position")
+    merged = keyed.groupBy("feed", "key", "label").agg(F.sum("n").alias("n"), *fare.merge_aggs())
+    is_fare = F.col("feed") == "fare_by_borough"
+    valued = merged.select("feed", "key", "label", F.when(is_fare, fare.final).otherwise(F.col("n").cast("double")).alias("value"))
+    # The window covers at most one row per borough, weekday or hour.
+    rank = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("value"), F.asc_nulls_last("label")))
+    return valued.select(
+        "feed", F.when(is_fare, rank).otherwise(F.col("key")).alias("position"), "label", "value"
+    ).orderBy("feed", "position")
 
 
 TRIP_CHART_FEEDS_SQL = f"""
