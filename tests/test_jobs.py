@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of, same_rows
 from wayfare.plans import trip_jobs
 from wayfare.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA
+from wayfare.storage import latest_version, read_latest_version
 
 
 def test_prepared_ids_are_unique_and_last_across_reruns(spark, small_dir, scratch):
@@ -20,6 +21,10 @@ def test_prepared_ids_are_unique_and_last_across_reruns(spark, small_dir, scratc
     again = trip_jobs.prepare_trips(spark, small_dir, output=scratch)
     assert sorted(r[0] for r in again.select("trip_id").collect()) == ids_first
     assert again.count() == raw
+    # The rerun published a second version; readers of the table see one copy.
+    current = read_latest_version(spark, f"{scratch}/trips")
+    assert current.count() == raw
+    assert len([d for d in os.listdir(f"{scratch}/trips") if d.startswith("version=")]) == 2
 
 
 def test_prepared_ids_survive_repartitioning(spark, small_dir):
@@ -66,7 +71,8 @@ def test_combined_extracts_schema_and_counts(spark, small_dir, scratch):
     assert out.columns[0] == "period" and "airport_fee" in out.columns
     assert dict(out.dtypes)["passenger_count"] == "double"
     assert out.where((F.col("period") == "earlier") & F.col("airport_fee").isNotNull()).count() == 0
-    assert os.path.isdir(f"{scratch}/period=earlier") and os.path.isdir(f"{scratch}/period=later")
+    version = latest_version(spark, scratch)
+    assert os.path.isdir(f"{version}/period=earlier") and os.path.isdir(f"{version}/period=later")
 
 
 def test_combining_fails_on_lossy_conversion(spark, scratch):

@@ -1,11 +1,12 @@
 """Jobs that publish tables: prepared trips, the zone lookup, enriched,
 combined and validated trips.
 
-Each job writes Parquet with ``mode("overwrite")`` to its output folder, so a
-rerun after a failure replaces the partial output instead of adding to it,
-and returns the table read back from storage. Outputs default to folders
-below the shared work folder (``spark.checkpoint.dir``); pass ``output`` to
-publish elsewhere.
+Each job publishes a new committed version of its output table
+(:mod:`wayfare.storage`): a rerun after a stop replaces what readers see and
+never duplicates rows, and nothing earlier is deleted. Jobs return the
+published table read back from storage. Outputs default to folders below the
+shared work folder (``spark.checkpoint.dir``); pass ``output`` to publish
+elsewhere.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from wayfare.operators.reconcile import union_tagged
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import invalid_rules, outlier_rules
 from wayfare.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA, read_csv, table_location
+from wayfare.storage import publish, read_latest_version
 from wayfare.workspace import table_path
 
 # Schema of the combined extracts: the earlier layout with double party size
@@ -52,13 +54,13 @@ def prepared_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def prepare_trips(
     spark: SparkSession, source_dir: str, output: str | None = None, month: str = "trips"
 ) -> DataFrame:
-    """Read a month of raw trips, add ids and time features, write it.
+    """Read a month of raw trips, add ids and time features, publish it.
 
-    The month's folder ``<output>/<month>`` is replaced on every run.
+    Every run publishes a new version of ``<output>/<month>``; readers see
+    the newest, so a rerun replaces the month instead of adding to it.
     """
     target = f"{output or table_path(spark, 'prepared_trips')}/{month}"
-    prepare(inputs.trips(spark, source_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(publish(prepare(inputs.trips(spark, source_dir)), target))
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +94,7 @@ def load_zone_lookup(
     zones = read_zone_lookup(spark, path or table_location(source_dir, "zones"))
     check_unique_key(zones, "LocationID")
     target = output or table_path(spark, "zones")
-    zones.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(publish(zones, target))
 
 
 def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -110,8 +111,8 @@ def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def enrich_trips_zones(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Write every trip with its pickup and dropoff borough and zone."""
     target = output or table_path(spark, "enriched_trips")
-    enrich(inputs.trips(spark, source_dir), inputs.zones(spark, source_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    enriched = enrich(inputs.trips(spark, source_dir), inputs.zones(spark, source_dir))
+    return spark.read.parquet(publish(enriched, target))
 
 
 def combine_trip_extracts(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
@@ -121,8 +122,7 @@ def combine_trip_extracts(spark: SparkSession, source_dir: str, output: str | No
         COMBINED_TRIPS_SCHEMA,
     )
     target = output or table_path(spark, "combined_trips")
-    combined.write.mode("overwrite").partitionBy("period").parquet(target)
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(publish(combined, target, ["period"]))
     return written.select("period", *[f.name for f in COMBINED_TRIPS_SCHEMA.fields])
 
 
@@ -141,14 +141,14 @@ def validate(trips: DataFrame) -> DataFrame:
 def validate_trips(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Split trips into clean rows and a quarantine with reasons.
 
-    One pass writes both tables as partitions of ``output``:
-    ``status=clean`` and ``status=quarantine``. Returns the quarantine.
-    Fails if the two row counts do not add up to the input's.
+    One pass publishes both tables as partitions of a new version of
+    ``output``: ``status=clean`` and ``status=quarantine``. Returns the
+    quarantine. Fails if the two row counts do not add up to the input's.
     """
     trips = inputs.trips(spark, source_dir)
     target = output or table_path(spark, "validated_trips")
-    validate(trips).write.mode("overwrite").partitionBy("status").parquet(target)
-    written = spark.read.parquet(target)
+    version = publish(validate(trips), target, ["status"])
+    written = spark.read.parquet(version)
     counts = written.groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     expected = trips.count()
@@ -158,10 +158,12 @@ def validate_trips(spark: SparkSession, source_dir: str, output: str | None = No
 
 
 def read_clean(spark: SparkSession, validated: str, columns) -> DataFrame:
-    """The clean trips of a validated table, in the input's columns."""
-    return spark.read.parquet(validated).where(F.col("status") == "clean").select(*columns)
+    """The clean trips of the newest validated table at ``validated``."""
+    table = read_latest_version(spark, validated)
+    return table.where(F.col("status") == "clean").select(*columns)
 
 
 def read_quarantine(spark: SparkSession, validated: str, columns) -> DataFrame:
-    """The quarantined trips of a validated table with their reasons."""
-    return spark.read.parquet(validated).where(F.col("status") == "quarantine").select(*columns, "reasons")
+    """The quarantined trips, with reasons, of the newest validated table."""
+    table = read_latest_version(spark, validated)
+    return table.where(F.col("status") == "quarantine").select(*columns, "reasons")

@@ -1,10 +1,11 @@
 """Stream plumbing: file sources, run-to-completion, exactly-once sinks.
 
 Running aggregates are written with :func:`update_log`: every micro-batch
-emits only the groups it changed (``update`` output mode) and writes them to
-its own ``batch_id=N`` folder with ``overwrite``. A replay of a batch after
-a failure rewrites the same folder, so the log never holds a batch twice,
-and the checkpointed state store guarantees each input row is counted in
+emits only the groups it changed (``update`` output mode) and writes them as
+a new attempt folder of its ``batch_id=N`` (:mod:`wayfare.storage`). A
+replay of a batch after a failure writes another attempt, and readers take
+exactly one committed attempt per batch, so the log never counts a batch
+twice; the checkpointed state store guarantees each input row is counted in
 exactly one batch. :func:`read_latest` reads the current value of every
 group (its row from the newest batch). Unlike complete-mode output, a batch
 writes only what changed, so the cost per batch does not grow with the
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-BATCH_COLUMN = "batch_id"
+from wayfare.storage import BATCH, read_batches, write_batch_attempt
+
+BATCH_COLUMN = BATCH
 
 
 def file_stream(
@@ -58,10 +61,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch to ``path/batch_id=N`` (idempotent)."""
+    """foreachBatch function writing each batch as a new attempt under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        write_batch_attempt(batch, path, batch_id)
 
     return write
 
@@ -74,7 +77,7 @@ def update_log(aggregated: DataFrame, path: str, checkpoint: str, name: str | No
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Current value of every group in an update log (null keys included)."""
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path)
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v")
     agg = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
     return agg.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

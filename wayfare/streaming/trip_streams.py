@@ -20,6 +20,7 @@ from wayfare.plans import inputs
 from wayfare.plans.borough_reports import BOROUGH
 from wayfare.plans.trip_reports import invalid_rules
 from wayfare.sources.tables import TRIPS_SCHEMA
+from wayfare.storage import read_batches, write_batch_attempt
 from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, run_available, update_log
 from wayfare.workspace import run_path
 
@@ -49,7 +50,7 @@ def ingest_batch(output: str):
         prepared = with_time_features(
             rows.select(trip_id.alias("trip_id"), *[F.col(f.name) for f in TRIPS_SCHEMA.fields])
         )
-        prepared.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+        write_batch_attempt(prepared, output, batch_id)
 
     return write
 
@@ -72,7 +73,7 @@ def ingest_trips(
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The prepared trips table written by :func:`ingest_trips`."""
-    return spark.read.parquet(output).drop(BATCH_COLUMN)
+    return read_batches(spark, output).drop(BATCH_COLUMN)
 
 
 def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
