@@ -7,28 +7,38 @@ gives the same ids, whatever the partitioning or executor losses.
 
     id = file_ordinal * 2**FILE_SHIFT + row_index_in_file
 
-``file_ordinal`` numbers the input files in path order. The list of files is
-tiny next to the data (Spark's driver already holds it to plan the scan), so
-it is ranked in one small aggregate and broadcast to the scan tasks.
+``file_ordinal`` numbers the input files in path order. The ordinals come
+from the file listing Spark's driver already holds to plan the scan
+(``DataFrame.inputFiles``), so no extra pass over the rows is needed; the
+small (path, ordinal) table is broadcast to the scan tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import re
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 FILE_SHIFT = 36  # up to 2**36 rows per file, 2**27 files
+# Up to this many input files the ordinal table is broadcast.
+MAX_BROADCAST_FILES = 5_000_000
 _FILE = "__source_file"
 _ROW = "__source_row"
+# "scheme:///path" and "scheme:/path" name the same file; compare one form.
+_SCHEME_SLASHES = r"^([A-Za-z][A-Za-z0-9+.-]*):/+"
 
 
 def with_source_position(df: DataFrame) -> DataFrame:
     """Append file path and row index; ``df`` must be a direct file scan."""
-    return df.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW))
+    return df.select(
+        "*",
+        F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_SLASHES, "$1:/").alias(_FILE),
+        F.col("_metadata.row_index").alias(_ROW),
+    )
 
 
-def compose_id(ordinal, row_index, shift: int):
+def compose_id(ordinal: Column, row_index: Column, shift: int) -> Column:
     """``ordinal * 2**shift + row_index``, failing loudly on overflow."""
     limit = 1 << shift
     return F.when(
@@ -36,15 +46,22 @@ def compose_id(ordinal, row_index, shift: int):
     ).otherwise(F.raise_error(F.lit(f"row index beyond 2^{shift} in one file")))
 
 
+def _file_ordinals(df: DataFrame, positioned: DataFrame) -> DataFrame:
+    """(file, ordinal) for every input file of ``df``, in path order."""
+    listed = sorted({re.sub(_SCHEME_SLASHES, r"\1:/", f) for f in df.inputFiles()})
+    spark = df.sparkSession
+    if listed:
+        files = spark.createDataFrame(list(enumerate(listed)), f"__file_ordinal long, {_FILE} string")
+        return F.broadcast(files) if len(listed) <= MAX_BROADCAST_FILES else files
+    # No listing available (e.g. a derived plan): rank the distinct paths.
+    ranked = positioned.select(_FILE).distinct()
+    return ranked.withColumn("__file_ordinal", F.row_number().over(Window.orderBy(_FILE)) - 1)
+
+
 def with_row_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     """Prepend a lasting unique id to every row of a Parquet scan."""
     positioned = with_source_position(df)
-    files = (
-        positioned.select(_FILE)
-        .distinct()
-        .withColumn("__file_ordinal", F.row_number().over(Window.orderBy(_FILE)) - 1)
-    )
-    joined = positioned.join(F.broadcast(files), _FILE, "left")
+    joined = positioned.join(_file_ordinals(df, positioned), _FILE, "left")
     return joined.select(
         compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col),
         *[F.col(c) for c in df.columns],
