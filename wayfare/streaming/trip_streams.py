@@ -10,6 +10,7 @@ output and checkpoint paths for long-running use.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ def ingest_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id >= 1 << (63 - _FILE_BITS - _ROW_BITS):
             raise RuntimeError("batch id exceeds the trip id layout")
+        # The batch is read twice (its file list, then its rows); keep it.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         files = batch.select("__source_file").distinct()
         ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy("__source_file")) - 1)
         rows = batch.join(sized_broadcast(ranked, FILES_PER_BATCH_LIMIT), "__source_file")
@@ -51,6 +54,7 @@ def ingest_batch(output: str):
             rows.select(trip_id.alias("trip_id"), *[F.col(f.name) for f in TRIPS_SCHEMA.fields])
         )
         write_batch_attempt(prepared, output, batch_id)
+        batch.unpersist()
 
     return write
 
