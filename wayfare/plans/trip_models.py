@@ -7,9 +7,9 @@ predictor, the classifier and the segmentation use Spark ML estimators,
 which train on distributed partial statistics; each returns an evaluation
 on held-out trips so its quality can be tracked from run to run.
 
-Held-out rows are chosen by a hash of the whole row, so the split does not
-depend on partitioning, reruns give the same split, and exact repeats of a
-row never straddle training and evaluation.
+Every row is used: ``randomSplit`` with a fixed seed sends about 80 % of
+the rows to training and the rest to evaluation (Spark sorts each input
+partition before sampling, so a recomputed partition splits the same way).
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.time import PICKUP, duration_minutes
@@ -32,12 +32,14 @@ from wayfare.plans import inputs
 from wayfare.plans.borough_reports import BOROUGH
 from wayfare.workspace import work_dir
 
-HOLDOUT_PERCENT = 20
+HOLDOUT_SHARE = 0.2
+SPLIT_SEED = 20240101
 
 
-def holdout_flag(df: DataFrame, percent: int = HOLDOUT_PERCENT) -> Column:
-    """True for the rows held out for evaluation (about ``percent`` %)."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(100)) < percent
+def train_test(df: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
+    """All rows of ``df`` split at random into training and evaluation sets."""
+    train, test = df.randomSplit([1.0 - share, share], seed)
+    return train, test
 
 
 def tip_linear_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,10 +121,7 @@ def trip_duration_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns one row of held-out metrics: rows, RMSE, MAE, R^2, and the
     RMSE of always predicting the training mean.
     """
-    trips = _plausible_with_features(spark, source_dir)
-    trips = trips.withColumn("held_out", holdout_flag(trips))
-    train = trips.where(~F.col("held_out"))
-    test = trips.where(F.col("held_out"))
+    train, test = train_test(_plausible_with_features(spark, source_dir))
     cats = ["PULocationID", "DOLocationID", "pickup_hour", "day_of_week"]
     pipeline = Pipeline(
         stages=[
@@ -173,9 +172,7 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col(PICKUP),
         F.col("tip_amount"),
     )
-    rows = rows.withColumn("held_out", holdout_flag(rows))
-    train = rows.where(~F.col("held_out"))
-    test = rows.where(F.col("held_out"))
+    train, test = train_test(rows)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="pickup_borough", outputCol="borough_idx", handleInvalid="keep"),
