@@ -51,8 +51,8 @@ def _plus_product(base: DataFrame, matrix: DataFrame, vector: DataFrame, partiti
     return base.unionByName(flows).repartition(partitions, "node").groupBy("node").agg(F.sum("v").alias("v"))
 
 
-def _square(matrix: DataFrame) -> DataFrame:
-    a, b = matrix.alias("a"), matrix.alias("b")
+def _square(matrix: DataFrame, max_broadcast_edges: int) -> DataFrame:
+    a, b = matrix.alias("a"), sized_broadcast(matrix, max_broadcast_edges).alias("b")
     return (
         a.join(b, F.col("a.dst") == F.col("b.src"))
         .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
@@ -118,7 +118,7 @@ def pagerank(
         if _square_products(matrix) > max_square_products:
             break
         series = _plus_product(series, sized_broadcast(matrix, max_broadcast_edges), series, parts).checkpoint()
-        matrix = _square(matrix).checkpoint()
+        matrix = _square(matrix, max_broadcast_edges).checkpoint()
 
     step = sized_broadcast(matrix, max_broadcast_edges)
     x = last_cut = series
