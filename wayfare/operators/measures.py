@@ -86,15 +86,11 @@ def maximum_of(name: str, value: Column) -> Measure:
     return Measure(name, (("m", F.max(value)),), (("m", "max"),), _part(name, "m"))
 
 
-def grouped(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Measure]) -> DataFrame:
-    """One row per distinct key with every measure (one shuffle)."""
+def grouped(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """One row per distinct key (or one row overall) with every measure; one shuffle."""
     partial = [a for m in measures for a in m.partial_aggs()]
     agg = df.groupBy(*keys).agg(*partial) if keys else df.agg(*partial)
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    finals = [m.finish() for m in measures]
-    if keys and all(key_names):
-        return agg.select(*key_names, *finals)
-    return agg.select(*[c for c in agg.columns if "__" not in c], *finals)
+    return agg.select(*keys, *[m.finish() for m in measures])
 
 
 def grouped_via_lookup(
