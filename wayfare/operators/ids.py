@@ -51,7 +51,8 @@ def _file_ordinals(df: DataFrame, positioned: DataFrame) -> DataFrame:
     listed = sorted({re.sub(_SCHEME_SLASHES, r"\1:/", f) for f in df.inputFiles()})
     spark = df.sparkSession
     if listed:
-        files = spark.createDataFrame(list(enumerate(listed)), f"__file_ordinal long, {_FILE} string")
+        # One array literal, exploded in the JVM: no Python worker is involved.
+        files = spark.range(1).select(F.posexplode(F.lit(listed)).alias("__file_ordinal", _FILE))
         return F.broadcast(files) if len(listed) <= MAX_BROADCAST_FILES else files
     # No listing available (e.g. a derived plan): rank the distinct paths.
     ranked = positioned.select(_FILE).distinct()
