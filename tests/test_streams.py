@@ -82,3 +82,17 @@ def test_watermark_drops_rows_later_than_allowed(spark, scratch):
     got = {(r["window_start"], r["count"]) for r in spark.read.parquet(out).collect()}
     assert (base, 1) in got
     assert (base + 3 * hour, 2) in got
+
+
+def test_stream_lookups_equal_batch_reports(spark, odd_dir):
+    from wayfare.plans import borough_reports as br
+
+    assert same_rows(
+        rows_of(st.stream_pickups_by_borough(spark, odd_dir)), rows_of(br.trips_pickups_by_borough(spark, odd_dir))
+    )
+    windows = st.stream_daily_borough_windows(spark, odd_dir)
+    assert windows.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 DAY")).count() == 0
+    daily = br.trips_daily_by_borough(spark, odd_dir).where(F.col("pickup_date").isNotNull())
+    assert same_rows(
+        rows_of(windows.select(F.to_date("window_start"), "pickup_borough", "count")), rows_of(daily)
+    )
