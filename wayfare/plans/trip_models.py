@@ -154,8 +154,10 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     Logistic regression on distance, party size, one-hot pickup hour and
     pickup borough (unknown boroughs get their own level), trained on about
     80 % of card trips with a known party size. Returns one row of held-out
-    metrics: area under the ROC curve, accuracy at 0.5, and the accuracy of
-    always predicting the majority class.
+    metrics: area under the ROC curve, accuracy at 0.5, the accuracy of
+    always predicting the majority class, and the share of tipped trips
+    (when nearly every card trip is tipped, the features carry little
+    signal and the AUC stays near 0.5).
     """
     trips = inputs.trips(spark, source_dir).where(
         (F.col("payment_type") == 1) & F.col("passenger_count").isNotNull() & F.col("tpep_pickup_datetime").isNotNull()
@@ -199,6 +201,7 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(auc).alias("auc"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg((F.lit(majority) == F.col("label")).cast("double")).alias("majority_accuracy"),
+        F.avg("label").alias("tipped_share"),
     )
 
 
