@@ -182,9 +182,9 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
                 inputCols=["pickup_hour", "borough_idx"], outputCols=["hour_vec", "borough_vec"], handleInvalid="keep"
             ),
             VectorAssembler(
-                inputCols=["trip_distance", "passenger_count", "hour_vec", "borough_vec"], outputCol="raw_features"
+                inputCols=["trip_distance", "passenger_count", "hour_vec", "borough_vec"], outputCol="features"
             ),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
+            # Features are standardised inside the fit (standardization=True).
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
         ]
     )
