@@ -96,3 +96,18 @@ def test_stream_lookups_equal_batch_reports(spark, odd_dir):
     assert same_rows(
         rows_of(windows.select(F.to_date("window_start"), "pickup_borough", "count")), rows_of(daily)
     )
+
+
+def test_continuous_ingest_picks_up_new_files(spark, small_dir, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    _land(spark, small_dir, landing, 2, 0)
+    query = st.ingest_trips(spark, f"{landing}/*", out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, small_dir, landing, 2, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    raw = spark.read.parquet(f"{small_dir}/trips.parquet").count()
+    table = st.read_ingested(spark, out)
+    assert table.count() == raw == table.select("trip_id").distinct().count()

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wayfare.storage import BATCH, read_batches, write_batch_attempt
@@ -50,14 +50,29 @@ def file_stream(
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; progress is checkpointed."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    start(writer, checkpoint, name, None)
+
+
+def start(
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None, every: str | None = None
+) -> StreamingQuery | None:
+    """Start a checkpointed stream.
+
+    With ``every`` (e.g. ``"1 minute"``) the query keeps running on that
+    processing-time trigger and is returned; without it, everything
+    available now is processed and the call returns when done.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {name or query.id} failed: {error}")
+    return None
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -69,10 +84,12 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def update_log(aggregated: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:
-    """Run a streaming aggregate to completion into an update log at ``path``."""
+def update_log(
+    aggregated: DataFrame, path: str, checkpoint: str, name: str | None = None, every: str | None = None
+) -> StreamingQuery | None:
+    """Run a streaming aggregate into an update log at ``path`` (see :func:`start`)."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(path))
-    run_available(writer, checkpoint, name)
+    return start(writer, checkpoint, name, every)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

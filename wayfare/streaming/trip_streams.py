@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from wayfare.functions.time import PICKUP, with_time_features
@@ -22,7 +23,7 @@ from wayfare.plans.borough_reports import BOROUGH
 from wayfare.plans.trip_reports import invalid_rules
 from wayfare.sources.tables import TRIPS_SCHEMA
 from wayfare.storage import read_batches, write_batch_attempt
-from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, run_available, update_log
+from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, start, update_log
 from wayfare.workspace import run_path
 
 TRIPS_GLOB = "trips.parquet"
@@ -66,13 +67,18 @@ def ingest_trips(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int = 16,
-) -> None:
-    """Append trip files arriving in ``landing`` to the prepared table at ``output``."""
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Append trip files arriving in ``landing`` to the prepared table at ``output``.
+
+    Runs over what has arrived and returns, or with ``every`` keeps running
+    on that trigger interval and returns the query.
+    """
     if max_files_per_trigger > FILES_PER_BATCH_LIMIT:
         raise ValueError(f"at most {FILES_PER_BATCH_LIMIT} files per trigger")
     stream = _trip_stream(spark, landing, file_glob, with_position=True, max_files=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(ingest_batch(output))
-    run_available(writer, checkpoint, None)
+    return start(writer, checkpoint, None, every)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -153,7 +159,8 @@ def hourly_zone_counts(
     file_glob: str | None = None,
     lateness: str = "1 hour",
     max_files_per_trigger: int = 16,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Hourly pickups per zone, final once the watermark passes the hour.
 
     Rows whose pickup is more than ``lateness`` behind the newest pickup
@@ -182,7 +189,7 @@ def hourly_zone_counts(
         )
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    run_available(writer, checkpoint)
+    return start(writer, checkpoint, None, every)
 
 
 def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str) -> DataFrame:

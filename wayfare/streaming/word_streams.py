@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.plans.word_counts import tokens
 from wayfare.sources.tables import BOOK_LINES_SCHEMA
@@ -12,12 +13,21 @@ from wayfare.workspace import run_path
 
 
 def running_word_counts(
-    spark: SparkSession, landing: str, log: str, checkpoint: str, file_glob: str | None = None, stage: str = "clean"
-) -> None:
-    """Count ``stage`` tokens of line files arriving in ``landing`` into an update log."""
+    spark: SparkSession,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    stage: str = "clean",
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Count ``stage`` tokens of line files arriving in ``landing`` into an update log.
+
+    Read the current counts with :func:`wayfare.streaming.sinks.read_latest`.
+    """
     lines = file_stream(spark, landing, BOOK_LINES_SCHEMA, file_glob)
     counts = tokens(lines, stage).groupBy("word").count()
-    update_log(counts, log, checkpoint)
+    return update_log(counts, log, checkpoint, every=every)
 
 
 def stream_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
