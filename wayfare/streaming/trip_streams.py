@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.functions.time import PICKUP, with_time_features
 from wayfare.operators.enrich import sized_broadcast
@@ -49,7 +49,10 @@ def ingest_batch(output: str):
         files = batch.select("__source_file").distinct()
         ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy("__source_file")) - 1)
         rows = batch.join(sized_broadcast(ranked, FILES_PER_BATCH_LIMIT), "__source_file")
-        in_batch = compose_id(F.col("__file_rank"), F.col("__source_row"), _ROW_BITS)
+        rank = F.when(F.col("__file_rank") < FILES_PER_BATCH_LIMIT, F.col("__file_rank")).otherwise(
+            F.raise_error(F.lit(f"more than {FILES_PER_BATCH_LIMIT} files in one batch"))
+        )
+        in_batch = compose_id(rank, F.col("__source_row"), _ROW_BITS)
         trip_id = F.lit(batch_id).cast("long") * F.lit(1 << (_FILE_BITS + _ROW_BITS)) + in_batch
         prepared = with_time_features(
             rows.select(trip_id.alias("trip_id"), *[F.col(f.name) for f in TRIPS_SCHEMA.fields])
