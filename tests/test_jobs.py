@@ -93,3 +93,15 @@ def test_validation_splits_every_row(spark, odd_dir, scratch):
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     raw = spark.read.parquet(f"{odd_dir}/trips.parquet")
     assert same_rows(rows_of(clean.unionByName(quarantine.drop("reasons"))), rows_of(raw))
+
+
+def test_file_ordinals_agree_between_listing_and_ranking(spark, scratch, monkeypatch):
+    from wayfare.operators import ids
+
+    spark.range(50).repartition(4).write.parquet(f"{scratch}/many")
+    df = spark.read.parquet(f"{scratch}/many")
+    listed = rows_of(ids.with_row_ids(df, "rid").select("rid", "id"))
+    monkeypatch.setattr(ids, "MAX_LISTED_FILES", 0)
+    ranked = rows_of(ids.with_row_ids(df, "rid").select("rid", "id"))
+    assert sorted(listed) == sorted(ranked)
+    assert len({r[0] for r in listed}) == 50

@@ -10,7 +10,8 @@ gives the same ids, whatever the partitioning or executor losses.
 ``file_ordinal`` numbers the input files in path order. The ordinals come
 from the file listing Spark's driver already holds to plan the scan
 (``DataFrame.inputFiles``), so no extra pass over the rows is needed; the
-small (path, ordinal) table is broadcast to the scan tasks.
+small (path, ordinal) table is broadcast to the scan tasks. Both ways of
+building it give the same ordinals.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_SHIFT = 36  # up to 2**36 rows per file, 2**27 files
-# Up to this many input files the ordinal table is broadcast.
-MAX_BROADCAST_FILES = 5_000_000
+# Up to this many input files the ordinal table is built from the driver's
+# listing as one array literal; beyond it (many small files) the distinct
+# paths are ranked by a distributed aggregate instead.
+MAX_LISTED_FILES = 200_000
 _FILE = "__source_file"
 _ROW = "__source_row"
 # "scheme:///path" and "scheme:/path" name the same file; compare one form.
@@ -50,11 +53,12 @@ def _file_ordinals(df: DataFrame, positioned: DataFrame) -> DataFrame:
     """(file, ordinal) for every input file of ``df``, in path order."""
     listed = sorted({re.sub(_SCHEME_SLASHES, r"\1:/", f) for f in df.inputFiles()})
     spark = df.sparkSession
-    if listed:
+    if 0 < len(listed) <= MAX_LISTED_FILES:
         # One array literal, exploded in the JVM: no Python worker is involved.
         files = spark.range(1).select(F.posexplode(F.lit(listed)).alias("__file_ordinal", _FILE))
-        return F.broadcast(files) if len(listed) <= MAX_BROADCAST_FILES else files
-    # No listing available (e.g. a derived plan): rank the distinct paths.
+        return F.broadcast(files)
+    # No listing available, or a very long one: rank the distinct paths
+    # (one small aggregate; the window runs over the file list only).
     ranked = positioned.select(_FILE).distinct()
     return ranked.withColumn("__file_ordinal", F.row_number().over(Window.orderBy(_FILE)) - 1)
 
