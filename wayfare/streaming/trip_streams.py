@@ -19,7 +19,6 @@ from wayfare.functions.time import PICKUP, with_time_features
 from wayfare.operators.enrich import sized_broadcast
 from wayfare.operators.ids import compose_id
 from wayfare.plans import inputs
-from wayfare.plans.borough_reports import BOROUGH
 from wayfare.plans.trip_reports import invalid_rules
 from wayfare.sources.tables import TRIPS_SCHEMA
 from wayfare.storage import read_batches, write_batch_attempt
