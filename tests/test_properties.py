@@ -85,3 +85,11 @@ def test_lower_case_law(spark, scratch):
     a = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)], BOOK_LINES_SCHEMA)
     b = spark.createDataFrame([(1, i, line.swapcase()) for i, line in enumerate(lines)], BOOK_LINES_SCHEMA)
     assert same_rows(rows_of(wc.word_counts(a, "lower")), rows_of(wc.word_counts(b, "lower")))
+
+
+def test_sql_views_expose_derived_time_columns(spark, small_dir):
+    ts.expose_trip_views(spark, small_dir)
+    by_sql = spark.sql("SELECT pickup_hour, COUNT(*) AS count FROM trips GROUP BY pickup_hour")
+    assert same_rows(rows_of(by_sql), rows_of(tr.trips_by_hour(spark, small_dir)))
+    periods = spark.sql("SELECT time_period, COUNT(*) AS count FROM trips GROUP BY time_period")
+    assert same_rows(rows_of(periods), rows_of(tr.trips_by_period(spark, small_dir)))

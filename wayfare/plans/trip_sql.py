@@ -1,8 +1,9 @@
 """Reports written in Spark SQL over named views of the tables.
 
-The trips and zones tables are registered as session views ``trips`` and
-``zones``; the report text below is plain Spark SQL, so analysts can run
-or adapt it in any SQL client attached to the session.
+The trips (with their derived time columns) and the zone lookup are
+registered as session views ``trips`` and ``zones``; the report text below
+is plain Spark SQL, so analysts can run or adapt it in any SQL client
+attached to the session.
 """
 
 from __future__ import annotations
@@ -10,14 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.numeric import exact_mean_sql
+from wayfare.functions.time import with_time_features
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import DUCK_DAY_NAME, DUCK_DOW, duck_mean
 from wayfare.sources.tables import register_views
 
 
 def expose_trip_views(spark: SparkSession, source_dir: str) -> None:
-    """Register ``trips`` and ``zones`` as named relations for SQL."""
-    register_views(spark, trips=inputs.trips(spark, source_dir), zones=inputs.zones(spark, source_dir))
+    """Register ``trips`` and ``zones`` as named relations for SQL.
+
+    ``trips`` carries the derived time columns (``trip_duration_minutes``,
+    ``pickup_date``, ``pickup_hour``, ``time_period``, ``day_of_week``,
+    ``day_name``) as plain expressions, so a query that does not use them
+    does not compute them. Trip ids live in the prepared trips table
+    (:func:`wayfare.plans.trip_jobs.prepare_trips`); attaching them here would
+    add a join to every query, which Spark cannot prune.
+    """
+    trips = with_time_features(inputs.trips(spark, source_dir))
+    register_views(spark, trips=trips, zones=inputs.zones(spark, source_dir))
 
 
 # Passenger statistics over trips with at least one passenger.
