@@ -154,7 +154,7 @@ def validate_trips(spark: SparkSession, source_dir: str, output: str | None = No
     expected = trips.count()
     if sum(by_status.values()) != expected:
         raise RuntimeError(f"validated rows {by_status} do not add up to {expected} input rows")
-    return read_quarantine(spark, target, trips.columns)
+    return written.where(F.col("status") == "quarantine").select(*trips.columns, "reasons")
 
 
 def read_clean(spark: SparkSession, validated: str, columns) -> DataFrame:
