@@ -93,3 +93,20 @@ def test_sql_views_expose_derived_time_columns(spark, small_dir):
     assert same_rows(rows_of(by_sql), rows_of(tr.trips_by_hour(spark, small_dir)))
     periods = spark.sql("SELECT time_period, COUNT(*) AS count FROM trips GROUP BY time_period")
     assert same_rows(rows_of(periods), rows_of(tr.trips_by_period(spark, small_dir)))
+
+
+def test_single_trip_picks_match_prepared_ids(spark, odd_dir):
+    from wayfare.plans import trip_jobs
+
+    prepared = trip_jobs.prepared_trips_view(spark, odd_dir)
+    want = prepared.where(F.col("passenger_count").isNotNull()).orderBy(F.desc("passenger_count"), "trip_id").first()
+    got = tr.trips_max_passengers(spark, odd_dir).first()
+    assert (got["trip_id"], got["passenger_count"]) == (want["trip_id"], want["passenger_count"])
+    want = prepared.orderBy(F.desc("extra"), "trip_id").first()
+    got = tr.trips_max_extra(spark, odd_dir).first()
+    assert (got["trip_id"], got["extra"], got["total_amount"]) == (want["trip_id"], want["extra"], want["total_amount"])
+    extremes = {r["kind"]: r for r in br.trips_fare_extremes_by_borough(spark, odd_dir).collect()}
+    hi = prepared.orderBy(F.desc("total_amount"), "trip_id").first()
+    lo = prepared.orderBy(F.asc("total_amount"), "trip_id").first()
+    assert (extremes["highest"]["trip_id"], extremes["highest"]["total_amount"]) == (hi["trip_id"], hi["total_amount"])
+    assert (extremes["lowest"]["trip_id"], extremes["lowest"]["total_amount"]) == (lo["trip_id"], lo["total_amount"])

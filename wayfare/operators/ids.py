@@ -71,3 +71,30 @@ def with_row_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
         compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col),
         *[F.col(c) for c in df.columns],
     )
+
+
+def positioned_rows(df: DataFrame) -> DataFrame:
+    """``df`` with its storage position, for choosing rows before ids exist.
+
+    Ordering by the two position columns is the same as ordering by the id
+    :func:`with_row_ids` gives, so a report can pick a few rows first and
+    attach ids to those rows only (:func:`attach_ids`).
+    """
+    return with_source_position(df)
+
+
+def position_order() -> list[Column]:
+    """Sort keys equal to ascending row id."""
+    return [F.col(_FILE).asc(), F.col(_ROW).asc()]
+
+
+def attach_ids(source: DataFrame, picked: DataFrame, id_col: str = "trip_id") -> DataFrame:
+    """Replace the position columns of a few ``picked`` rows by their ids.
+
+    ``source`` is the file scan the rows were picked from.
+    """
+    ordinals = _file_ordinals(source, with_source_position(source))
+    joined = picked.join(ordinals, _FILE, "left")
+    rest = [c for c in picked.columns if c not in (_FILE, _ROW)]
+    return joined.select(compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col), *rest)
+

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.numeric import exact_mean
 from wayfare.functions.time import PICKUP, day_name, duration_minutes, time_period
 from wayfare.operators.enrich import lookup
-from wayfare.operators.ids import with_row_ids
+from wayfare.operators.ids import attach_ids, positioned_rows
 from wayfare.operators.measures import (
     Measure,
     count_where,
@@ -303,23 +303,31 @@ ORDER BY r.trips DESC, r.PULocationID, r.DOLocationID
 
 
 def trips_fare_extremes_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The highest and the lowest total-amount trip with its boroughs (one pass)."""
-    trips = with_row_ids(inputs.trips(spark, source_dir)).where(F.col("total_amount").isNotNull())
+    """The highest and the lowest total-amount trip with its boroughs.
+
+    One pass picks both extremes by storage position (ties go to the lowest
+    trip id); only the two chosen rows get their id and boroughs.
+    """
+    source = inputs.trips(spark, source_dir)
+    trips = positioned_rows(source).where(F.col("total_amount").isNotNull())
+    position = [c for c in trips.columns if c not in source.columns]
 
     def pick(value: Column) -> Column:
-        return F.min(F.struct(value.alias("v"), "trip_id", "total_amount", "PULocationID", "DOLocationID"))
+        return F.min(F.struct(value.alias("v"), *position, "total_amount", "PULocationID", "DOLocationID"))
 
     best = trips.agg(pick(-F.col("total_amount")).alias("hi"), pick(F.col("total_amount")).alias("lo"))
+    fields = [*position, "total_amount", "PULocationID", "DOLocationID"]
     rows = best.select(
         F.inline(
             F.array(
-                F.struct(F.lit("highest").alias("kind"), "hi.trip_id", "hi.total_amount", "hi.PULocationID", "hi.DOLocationID"),
-                F.struct(F.lit("lowest").alias("kind"), "lo.trip_id", "lo.total_amount", "lo.PULocationID", "lo.DOLocationID"),
+                F.struct(F.lit("highest").alias("kind"), *[F.col(f"hi.{f}").alias(f) for f in fields]),
+                F.struct(F.lit("lowest").alias("kind"), *[F.col(f"lo.{f}").alias(f) for f in fields]),
             )
         )
-    ).where(F.col("trip_id").isNotNull())
+    ).where(F.col("total_amount").isNotNull())
+    with_ids = attach_ids(source, rows)
     named = lookup(
-        rows, inputs.zones(spark, source_dir), "LocationID", {"pickup": "PULocationID", "dropoff": "DOLocationID"}, BOROUGH
+        with_ids, inputs.zones(spark, source_dir), "LocationID", {"pickup": "PULocationID", "dropoff": "DOLocationID"}, BOROUGH
     )
     return named.select("kind", "trip_id", "total_amount", "pickup_borough", "dropoff_borough")
 
