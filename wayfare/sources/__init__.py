@@ -10,6 +10,7 @@ from wayfare.sources.tables import (
     from_rows,
     read_csv,
     read_lines,
+    read_parquet,
     read_table,
     register_views,
     table_location,
@@ -25,6 +26,7 @@ __all__ = [
     "from_rows",
     "read_csv",
     "read_lines",
+    "read_parquet",
     "read_table",
     "register_views",
     "table_location",

@@ -97,6 +97,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(source_dir, name))
 
 
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet files or folders with their embedded schema."""
+    return spark.read.parquet(*paths)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
