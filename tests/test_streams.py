@@ -111,3 +111,12 @@ def test_continuous_ingest_picks_up_new_files(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/trips.parquet").count()
     table = st.read_ingested(spark, out)
     assert table.count() == raw == table.select("trip_id").distinct().count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    # The same tables, each stored as a folder of part files.
+    for name in ("trips", "zones", "book_lines"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert same_rows(rows_of(st.stream_trips_by_hour(spark, scratch)), rows_of(tr.trips_by_hour(spark, small_dir)))
+    assert st.stream_trip_ingest(spark, scratch).count() == spark.read.parquet(f"{small_dir}/trips.parquet").count()
+    assert same_rows(rows_of(ws.stream_word_counts(spark, scratch)), rows_of(wc.words_clean(spark, small_dir)))

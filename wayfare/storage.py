@@ -98,3 +98,10 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     if not paths:
         raise FileNotFoundError(f"no committed batch at {root}")
     return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wayfare.storage import BATCH, read_batches, write_batch_attempt
+from wayfare.sources.tables import table_location
+from wayfare.storage import BATCH, is_directory, read_batches, write_batch_attempt
 
 BATCH_COLUMN = BATCH
 
@@ -48,6 +49,19 @@ def file_stream(
     return df
 
 
+def table_stream_source(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` of ``source_dir`` from: (folder, file glob).
+
+    A table stored as a folder of files streams from that folder; a table
+    stored as one ``<name>.parquet`` file streams from ``source_dir`` with a
+    glob that matches only that file.
+    """
+    location = table_location(source_dir, name)
+    if is_directory(spark, location):
+        return location, None
+    return source_dir, f"{name}.parquet"
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; progress is checkpointed."""
     start(writer, checkpoint, name, None)

@@ -22,10 +22,9 @@ from wayfare.plans import inputs
 from wayfare.plans.trip_reports import invalid_rules
 from wayfare.sources.tables import TRIPS_SCHEMA
 from wayfare.storage import read_batches, write_batch_attempt
-from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, start, update_log
+from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, start, table_stream_source, update_log
 from wayfare.workspace import run_path
 
-TRIPS_GLOB = "trips.parquet"
 
 # Trip ids of streamed rows: batch_id << 40 | file rank in batch << 32 | row in file.
 FILES_PER_BATCH_LIMIT = 256
@@ -37,6 +36,11 @@ def _trip_stream(spark: SparkSession, landing: str, file_glob: str | None, with_
     return file_stream(spark, landing, TRIPS_SCHEMA, file_glob, max_files, with_position)
 
 
+def _table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trips table of ``source_dir`` read as a stream."""
+    return _trip_stream(spark, *table_stream_source(spark, source_dir, "trips"))
+
+
 def ingest_batch(output: str):
     """foreachBatch function appending one batch of raw trips as prepared rows."""
 
@@ -91,7 +95,8 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
 def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the trips table as a stream and return the prepared rows."""
     run = run_path(spark, "trip_ingest")
-    ingest_trips(spark, source_dir, f"{run}/table", f"{run}/checkpoint", TRIPS_GLOB)
+    landing, glob = table_stream_source(spark, source_dir, "trips")
+    ingest_trips(spark, landing, f"{run}/table", f"{run}/checkpoint", file_glob=glob)
     return read_ingested(spark, f"{run}/table")
 
 
@@ -103,7 +108,7 @@ def _running(spark: SparkSession, aggregated: DataFrame, name: str, keys, values
 
 def stream_trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running trip counts per pickup hour."""
-    counts = _trip_stream(spark, source_dir, TRIPS_GLOB).groupBy(F.hour(PICKUP).alias("pickup_hour")).count()
+    counts = _table_stream(spark, source_dir).groupBy(F.hour(PICKUP).alias("pickup_hour")).count()
     return _running(spark, counts, "trips_by_hour", ["pickup_hour"], ["count"]).orderBy(F.asc_nulls_first("pickup_hour"))
 
 
@@ -112,7 +117,7 @@ def stream_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame
     zones = inputs.zones(spark, source_dir).select(
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
     )
-    trips = _trip_stream(spark, source_dir, TRIPS_GLOB)
+    trips = _table_stream(spark, source_dir)
     joined = trips.join(sized_broadcast(zones), trips["PULocationID"] == zones["__zone"], "left")
     counts = joined.groupBy("pickup_borough").count()
     return _running(spark, counts, "pickups_by_borough", ["pickup_borough"], ["count"]).orderBy(
@@ -123,7 +128,7 @@ def stream_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_invalid_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running counts of zero-passenger, zero-distance and negative-fare trips."""
     rules = invalid_rules()
-    counts = _trip_stream(spark, source_dir, TRIPS_GLOB).agg(*[F.count_if(p).alias(n) for n, p in rules])
+    counts = _table_stream(spark, source_dir).agg(*[F.count_if(p).alias(n) for n, p in rules])
     names = [n for n, _ in rules]
     latest = _running(spark, counts, "invalid_counts", [], names)
     return latest.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
@@ -134,7 +139,7 @@ def stream_daily_borough_windows(spark: SparkSession, source_dir: str) -> DataFr
     zones = inputs.zones(spark, source_dir).select(
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
     )
-    trips = _trip_stream(spark, source_dir, TRIPS_GLOB).where(F.col(PICKUP).isNotNull())
+    trips = _table_stream(spark, source_dir).where(F.col(PICKUP).isNotNull())
     joined = trips.join(sized_broadcast(zones), trips["PULocationID"] == zones["__zone"], "left")
     counts = joined.groupBy(F.window(PICKUP, "1 day").alias("w"), "pickup_borough").count().select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_borough", "count"
@@ -197,5 +202,6 @@ def hourly_zone_counts(
 def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finished hourly pickup counts per zone under a one-hour watermark."""
     run = run_path(spark, "hourly_zone_watermark")
-    hourly_zone_counts(spark, source_dir, f"{run}/table", f"{run}/checkpoint", TRIPS_GLOB)
+    landing, glob = table_stream_source(spark, source_dir, "trips")
+    hourly_zone_counts(spark, landing, f"{run}/table", f"{run}/checkpoint", glob)
     return spark.read.parquet(f"{run}/table").orderBy("window_start", "PULocationID")

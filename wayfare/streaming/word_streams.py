@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.plans.word_counts import tokens
 from wayfare.sources.tables import BOOK_LINES_SCHEMA
-from wayfare.streaming.sinks import file_stream, read_latest, update_log
+from wayfare.streaming.sinks import file_stream, read_latest, table_stream_source, update_log
 from wayfare.workspace import run_path
 
 
@@ -33,5 +33,6 @@ def running_word_counts(
 def stream_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned word counts after streaming the whole book_lines table."""
     run = run_path(spark, "word_counts")
-    running_word_counts(spark, source_dir, f"{run}/log", f"{run}/checkpoint", "book_lines.parquet")
+    landing, glob = table_stream_source(spark, source_dir, "book_lines")
+    running_word_counts(spark, landing, f"{run}/log", f"{run}/checkpoint", file_glob=glob)
     return read_latest(spark, f"{run}/log", ["word"], ["count"]).orderBy(F.desc("count"), F.asc("word"))
