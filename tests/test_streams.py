@@ -120,3 +120,15 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
     assert same_rows(rows_of(st.stream_trips_by_hour(spark, scratch)), rows_of(tr.trips_by_hour(spark, small_dir)))
     assert st.stream_trip_ingest(spark, scratch).count() == spark.read.parquet(f"{small_dir}/trips.parquet").count()
     assert same_rows(rows_of(ws.stream_word_counts(spark, scratch)), rows_of(wc.words_clean(spark, small_dir)))
+
+
+def test_future_dated_pickups_are_kept_aside(spark, scratch):
+    landing = f"{scratch}/landing"
+    rows = []
+    for pickup in (dt.datetime(2019, 1, 5, 10, 0), dt.datetime(2088, 1, 5, 10, 0)):
+        rows.append((1, pickup, pickup + dt.timedelta(minutes=5), 1, 1.0, 1, "N", 7, 8, 1, 5.0, 0.0, 0.5, 1.0, 0.0, 0.3, 6.8, 0.0))
+    # A made-up meter record dated decades ahead, as mistyped years appear in real extracts.
+    spark.createDataFrame(rows, TRIPS_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    st.future_pickups(spark, f"{landing}/*", f"{scratch}/future", f"{scratch}/ck")
+    kept = spark.read.parquet(f"{scratch}/future").collect()
+    assert [r["tpep_pickup_datetime"].year for r in kept] == [2088]

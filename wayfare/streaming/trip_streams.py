@@ -172,8 +172,9 @@ def hourly_zone_counts(
 
     Rows whose pickup is more than ``lateness`` behind the newest pickup
     seen in earlier batches are dropped as late. Pickups dated after the
-    current time cannot be placed in event time and are left out, so one
-    mistyped future year does not push the watermark past every real row.
+    current time cannot be placed in event time and are left to
+    :func:`future_pickups`, so one mistyped future year does not push the
+    watermark past every real row.
     Finished windows are appended to a Parquet table (exactly once through
     the file sink's log).
     """
@@ -199,9 +200,35 @@ def hourly_zone_counts(
     return start(writer, checkpoint, None, every)
 
 
+def future_pickups(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int = 16,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Append trips whose pickup is dated after the current time to ``output``.
+
+    These are the rows :func:`hourly_zone_counts` cannot place in event time;
+    keeping them in their own table means no arriving row goes unaccounted.
+    """
+    trips = _trip_stream(spark, landing, file_glob, max_files=max_files_per_trigger).where(
+        F.col(PICKUP) > F.localtimestamp()
+    )
+    writer = trips.writeStream.outputMode("append").format("parquet").option("path", output)
+    return start(writer, checkpoint, None, every)
+
+
 def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Finished hourly pickup counts per zone under a one-hour watermark."""
+    """Finished hourly pickup counts per zone under a one-hour watermark.
+
+    Future-dated pickups go to a separate table next to the result
+    (``future_pickups``) rather than into any window.
+    """
     run = run_path(spark, "hourly_zone_watermark")
     landing, glob = table_stream_source(spark, source_dir, "trips")
     hourly_zone_counts(spark, landing, f"{run}/table", f"{run}/checkpoint", glob)
+    future_pickups(spark, landing, f"{run}/future_pickups", f"{run}/future_checkpoint", glob)
     return spark.read.parquet(f"{run}/table").orderBy("window_start", "PULocationID")
