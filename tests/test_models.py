@@ -153,3 +153,13 @@ def test_segments_cover_all_plausible_trips(spark, small_dir):
     assert sum(r["share"] for r in rows) == pytest.approx(1.0)
     distances = [r["avg_distance"] for r in rows]
     assert distances == sorted(distances)
+
+
+def test_pagerank_without_squaring_is_also_exact(spark):
+    # Made-up edges; with no squaring allowed the ranks come from plain iteration.
+    edges = [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 4, 1.0), (5, 1, 1.0)]
+    df = spark.createDataFrame(edges, "src int, dst int, weight double")
+    got = {r["node"]: r["rank"] for r in pagerank(df, max_square_products=0, check_every=10).collect()}
+    want = dense_pagerank(edges)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9)
