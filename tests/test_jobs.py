@@ -105,3 +105,14 @@ def test_file_ordinals_agree_between_listing_and_ranking(spark, scratch, monkeyp
     ranked = rows_of(ids.with_row_ids(df, "rid").select("rid", "id"))
     assert sorted(listed) == sorted(ranked)
     assert len({r[0] for r in listed}) == 50
+
+
+def test_jobs_publish_empty_tables(spark, scratch):
+    spark.createDataFrame([], TRIPS_SCHEMA).write.parquet(f"{scratch}/src/trips.parquet")
+    spark.createDataFrame([], trip_jobs.COMBINED_TRIPS_SCHEMA).write.parquet(f"{scratch}/src/trips_later.parquet")
+    spark.createDataFrame([(1, "A", "x", "Core")], ZONES_SCHEMA).write.parquet(f"{scratch}/src/zones.parquet")
+    src = f"{scratch}/src"
+    assert trip_jobs.prepare_trips(spark, src, output=f"{scratch}/p").count() == 0
+    assert trip_jobs.enrich_trips_zones(spark, src, output=f"{scratch}/e").count() == 0
+    assert trip_jobs.combine_trip_extracts(spark, src, output=f"{scratch}/c").count() == 0
+    assert trip_jobs.validate_trips(spark, src, output=f"{scratch}/v").count() == 0

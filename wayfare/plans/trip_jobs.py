@@ -23,7 +23,7 @@ from wayfare.operators.reconcile import union_tagged
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import invalid_rules, outlier_rules
 from wayfare.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA, read_csv, table_location
-from wayfare.storage import publish, read_latest_version
+from wayfare.storage import publish_and_read, read_latest_version
 from wayfare.workspace import table_path
 
 # Schema of the combined extracts: the earlier layout with double party size
@@ -60,7 +60,7 @@ def prepare_trips(
     the newest, so a rerun replaces the month instead of adding to it.
     """
     target = f"{output or table_path(spark, 'prepared_trips')}/{month}"
-    return spark.read.parquet(publish(prepare(inputs.trips(spark, source_dir)), target))
+    return publish_and_read(prepare(inputs.trips(spark, source_dir)), target)
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +94,7 @@ def load_zone_lookup(
     zones = read_zone_lookup(spark, path or table_location(source_dir, "zones"))
     check_unique_key(zones, "LocationID")
     target = output or table_path(spark, "zones")
-    return spark.read.parquet(publish(zones, target))
+    return publish_and_read(zones, target)
 
 
 def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def enrich_trips_zones(spark: SparkSession, source_dir: str, output: str | None
     """Write every trip with its pickup and dropoff borough and zone."""
     target = output or table_path(spark, "enriched_trips")
     enriched = enrich(inputs.trips(spark, source_dir), inputs.zones(spark, source_dir))
-    return spark.read.parquet(publish(enriched, target))
+    return publish_and_read(enriched, target)
 
 
 def combine_trip_extracts(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def combine_trip_extracts(spark: SparkSession, source_dir: str, output: str | No
         COMBINED_TRIPS_SCHEMA,
     )
     target = output or table_path(spark, "combined_trips")
-    written = spark.read.parquet(publish(combined, target, ["period"]))
+    written = publish_and_read(combined, target, ["period"])
     return written.select("period", *[f.name for f in COMBINED_TRIPS_SCHEMA.fields])
 
 
@@ -147,8 +147,7 @@ def validate_trips(spark: SparkSession, source_dir: str, output: str | None = No
     """
     trips = inputs.trips(spark, source_dir)
     target = output or table_path(spark, "validated_trips")
-    version = publish(validate(trips), target, ["status"])
-    written = spark.read.parquet(version)
+    written = publish_and_read(validate(trips), target, ["status"])
     counts = written.groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     expected = trips.count()

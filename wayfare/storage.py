@@ -22,6 +22,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION = "version"
 ATTEMPT = "attempt"
@@ -67,6 +68,20 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) ->
     return folder
 
 
+def publish_and_read(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as a new version and return that version read back.
+
+    The read uses the written schema (partition columns last, as Spark
+    stores them), so an empty table reads back as an empty DataFrame.
+    """
+    folder = publish(df, root, partition_by)
+    parts = list(partition_by or [])
+    schema = StructType(
+        [f for f in df.schema.fields if f.name not in parts] + [df.schema[name] for name in parts]
+    )
+    return df.sparkSession.read.schema(schema).parquet(folder)
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
     """Folder of the newest committed version of the table at ``root``."""
     root = root.rstrip("/")
