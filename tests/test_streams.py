@@ -132,3 +132,15 @@ def test_future_dated_pickups_are_kept_aside(spark, scratch):
     st.future_pickups(spark, f"{landing}/*", f"{scratch}/future", f"{scratch}/ck")
     kept = spark.read.parquet(f"{scratch}/future").collect()
     assert [r["tpep_pickup_datetime"].year for r in kept] == [2088]
+
+
+def test_streams_over_empty_tables(spark, scratch):
+    from wayfare.sources.tables import BOOK_LINES_SCHEMA, ZONES_SCHEMA
+
+    spark.createDataFrame([], TRIPS_SCHEMA).write.parquet(f"{scratch}/trips.parquet")
+    spark.createDataFrame([], ZONES_SCHEMA).write.parquet(f"{scratch}/zones.parquet")
+    spark.createDataFrame([], BOOK_LINES_SCHEMA).write.parquet(f"{scratch}/book_lines.parquet")
+    assert st.stream_trips_by_hour(spark, scratch).count() == 0
+    assert st.stream_trip_ingest(spark, scratch).count() == 0
+    assert ws.stream_word_counts(spark, scratch).count() == 0
+    assert rows_of(st.stream_invalid_counts(spark, scratch)) in ([(0, 0, 0)], [])

@@ -22,7 +22,8 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 VERSION = "version"
 ATTEMPT = "attempt"
@@ -101,8 +102,12 @@ def write_batch_attempt(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={stamp()}")
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All micro-batches at ``root``, one committed attempt each, with ``batch_id``."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """All micro-batches at ``root``, one committed attempt each, with ``batch_id``.
+
+    With ``schema`` (the batches' own columns) batches without rows read
+    back too, and a log with no batch at all reads as an empty table.
+    """
     root = root.rstrip("/")
     paths = []
     for batch in _children(spark, root, f"{BATCH}="):
@@ -110,6 +115,13 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
             if committed(spark, f"{root}/{batch}/{attempt}"):
                 paths.append(f"{root}/{batch}/{attempt}")
                 break
+    if schema is not None:
+        full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
+        if not paths:
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields])
+        return spark.read.schema(StructType(list(full.fields) + [StructField(ATTEMPT, StringType())])).option(
+            "basePath", root
+        ).parquet(*paths).drop(ATTEMPT)
     if not paths:
         raise FileNotFoundError(f"no committed batch at {root}")
     return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
@@ -119,4 +131,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a folder."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
-

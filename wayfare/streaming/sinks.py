@@ -106,9 +106,15 @@ def update_log(
     return start(writer, checkpoint, name, every)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current value of every group in an update log (null keys included)."""
-    log = read_batches(spark, path)
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """Current value of every group in an update log (null keys included).
+
+    ``schema`` is that of the logged rows; with it an empty log reads as an
+    empty result.
+    """
+    log = read_batches(spark, path, schema)
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v")
     agg = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
     return agg.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from wayfare.functions.time import PICKUP, with_time_features
 from wayfare.operators.enrich import sized_broadcast
@@ -26,6 +27,20 @@ from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, star
 from wayfare.workspace import run_path
 
 
+# Rows of the ingested table: the prepared trips' columns.
+INGESTED_SCHEMA = StructType(
+    [StructField("trip_id", LongType())]
+    + list(TRIPS_SCHEMA.fields)
+    + [
+        StructField("trip_duration_minutes", DoubleType()),
+        StructField("pickup_date", DateType()),
+        StructField("pickup_hour", IntegerType()),
+        StructField("time_period", StringType()),
+        StructField("day_of_week", IntegerType()),
+        StructField("day_name", StringType()),
+    ]
+)
+
 # Trip ids of streamed rows: batch_id << 40 | file rank in batch << 32 | row in file.
 FILES_PER_BATCH_LIMIT = 256
 _ROW_BITS = 32
@@ -89,7 +104,7 @@ def ingest_trips(
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The prepared trips table written by :func:`ingest_trips`."""
-    return read_batches(spark, output).drop(BATCH_COLUMN)
+    return read_batches(spark, output, INGESTED_SCHEMA).drop(BATCH_COLUMN)
 
 
 def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +118,7 @@ def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def _running(spark: SparkSession, aggregated: DataFrame, name: str, keys, values) -> DataFrame:
     run = run_path(spark, name)
     update_log(aggregated, f"{run}/log", f"{run}/checkpoint")
-    return read_latest(spark, f"{run}/log", keys, values)
+    return read_latest(spark, f"{run}/log", keys, values, aggregated.schema)
 
 
 def stream_trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wayfare.plans.word_counts import tokens
 from wayfare.sources.tables import BOOK_LINES_SCHEMA
@@ -35,4 +36,5 @@ def stream_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_path(spark, "word_counts")
     landing, glob = table_stream_source(spark, source_dir, "book_lines")
     running_word_counts(spark, landing, f"{run}/log", f"{run}/checkpoint", file_glob=glob)
-    return read_latest(spark, f"{run}/log", ["word"], ["count"]).orderBy(F.desc("count"), F.asc("word"))
+    schema = StructType([StructField("word", StringType()), StructField("count", LongType(), False)])
+    return read_latest(spark, f"{run}/log", ["word"], ["count"], schema).orderBy(F.desc("count"), F.asc("word"))
