@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from wayfare.workspace import work_dir
+
 TABLES = ("trips", "trips_later", "zones", "books", "book_lines", "person_ages")
 
 
@@ -38,8 +39,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wayfare-tests-"))
+    # Jobs read spark.checkpoint.dir; where it is unset, local mode gets a temporary folder.
+    work_dir(session)
     yield session
 
 
