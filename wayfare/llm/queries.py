@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import decontamination, quality_classifier, repeated_passages
+from wayfare.llm import decontamination, jaccard_join, quality_classifier, repeated_passages
 from wayfare.sources.tables import read_table
 
 #: Texts with a lower quality score are taken for poor.
@@ -33,6 +33,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_benchmark_passages(documents, benchmark)
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest doc_id."""
+    return jaccard_join.link_near_duplicates(read_table(spark, source_dir, "documents"))
+
+
 def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of each document, from a model that never saw a quarter of the labels."""
     documents, labels = (read_table(spark, source_dir, x) for x in ("documents", "labels"))
