@@ -14,6 +14,14 @@ def _towards_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """True if every key is tied to one other, which is tied to none itself."""
+    keys = edges.select("a", F.lit(1).alias("ties"), F.lit(False).alias("root"))
+    keys = keys.union(edges.select("b", F.lit(0), F.lit(True)))
+    keys = keys.groupBy("a").agg(F.sum("ties").alias("ties"), F.max("root").alias("root"))
+    return keys.where("ties > 1 or (ties = 1 and root)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of each key in ``links`` (a long, b long): its least key.
 
@@ -22,17 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     each round's edges are written to the checkpoint folder.
     """
     work_dir(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.distinct().checkpoint()
+    while not _is_settled(edges):
+        both = edges.union(edges.select("b", "a"))
         large = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
         small = _towards_least(large)
-        edges = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
+        edges = small.select("b", "m").union(small.select("a", "m")).toDF("a", "b")
         edges = edges.where("a <> b").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b"))).first()
-        if state == before:
-            roots = edges.select("b", "b").toDF("key", "component").distinct()
-            return edges.toDF("key", "component").union(roots)
-        before = state
+    roots = edges.select("b", "b").toDF("key", "component").distinct()
+    return edges.toDF("key", "component").union(roots)

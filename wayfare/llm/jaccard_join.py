@@ -190,38 +190,26 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     def count(rows: pa.Table) -> pa.Table:
         keys, owner = unpack(rows.column("keys"), np.uint64), unpack(rows.column("owners"), np.int64)
         _, which, number = np.unique(keys, return_inverse=True, return_counts=True)
-        number = number[which]
-        order = np.flatnonzero(number > 1)
-        order = order[np.argsort(owner[order], kind="stable")]
-        owner = owner[order]
-        cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
-        edges = np.append(cuts, len(owner))
-        return pa.table(
-            {
-                "key": owner[cuts],
-                "shingles": pa.array(pack(keys[order], edges), pa.binary()),
-                "owners": pa.array(pack(number[order].astype(np.uint32), edges), pa.binary()),
-            }
-        )
+        order = np.lexsort((owner, owner % parts))
+        edges = np.searchsorted((owner % parts)[order], np.arange(parts + 1))
+        columns = {"keys": keys, "owners": owner, "numbers": number[which].astype(np.uint32)}
+        packed = {name: pa.array(pack(x[order], edges), pa.binary()) for name, x in columns.items()}
+        return pa.table({"part": pa.array(np.arange(parts, dtype=np.int32))} | packed)
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, sets = [np.zeros(0, np.uint64)], []
-            for key, size, found in zip(*(batch.column(x).to_pylist() for x in ("key", "size", "found"))):
-                shingles = np.frombuffer(b"".join(x["shingles"] for x in found), np.uint64)
-                number = np.frombuffer(b"".join(x["owners"] for x in found), np.uint32)
-                alone = size - len(shingles)
-                wanted = size - int(_partner_overlap(np.int64(size))) + 1 - alone
-                if wanted > 0:
-                    out.append(shingles[np.lexsort((shingles, number))[:wanted]])
-                    sets.append(np.full(len(out[-1]), key))
-            yield pa.record_batch({"shingle": _signed(np.concatenate(out)), "key": np.concatenate([np.zeros(0, np.int64), *sets])})
+    def choose(rows: pa.Table) -> pa.Table:
+        keys, owner = unpack(rows.column("keys"), np.uint64), unpack(rows.column("owners"), np.int64)
+        number = unpack(rows.column("numbers"), np.uint32)
+        order = np.lexsort((keys, number, owner))
+        keys, owner, number = keys[order], owner[order], number[order]
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+        size = np.diff(np.append(first, len(owner)))
+        wanted = np.repeat(first + size - _partner_overlap(size) + 1, size)
+        kept = (np.arange(len(owner)) < wanted) & (number > 1)
+        return pa.table({"shingle": _signed(keys[kept]), "key": owner[kept]})
 
     dealt = sets.select("key", "shingles").mapInArrow(deal, "part int, keys binary, owners binary")
-    found = dealt.groupBy("part").applyInArrow(count, "key long, shingles binary, owners binary")
-    found = found.groupBy("key").agg(F.collect_list(F.struct("shingles", "owners")).alias("found"))
-    sized = sets.select("key", (F.length("shingles") / 8).cast("long").alias("size")).join(found, "key")
-    return sized.mapInArrow(choose, "shingle long, key long")
+    counted = dealt.groupBy("part").applyInArrow(count, "part int, keys binary, owners binary, numbers binary")
+    return counted.groupBy("part").applyInArrow(choose, "shingle long, key long")
 
 
 def _links(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,26 @@ and its companions, and applies an operator to the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import decontamination, jaccard_join, quality_classifier, repeated_passages
+from wayfare.llm import (
+    class_model,
+    decontamination,
+    jaccard_join,
+    personal_data,
+    piece_sampling,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    training_order,
+)
+from wayfare.llm.expressions import written
 from wayfare.sources.tables import read_table
+from wayfare.workspace import work_dir
 
 #: Texts with a lower quality score are taken for poor.
 GOOD_QUALITY = 0.7
@@ -27,6 +42,61 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def _digest(spans: Column) -> Column:
+    return F.sha2(written(spans), 256)
+
+
+def texts_passing_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of each document, and whether it passes the fixed limits and the safe rules of its language."""
+    work_dir(spark)
+    documents, labels = (read_table(spark, source_dir, x) for x in ("documents", "labels"))
+    # The measures without the texts are small, and serve both the choice of cutoffs and their use.
+    measured = quality_rules.with_measures(documents.select("doc_id", "lang", "text")).drop("text").checkpoint()
+    passes = quality_rules.passes(quality_rules.choose_cutoffs(measured, labels))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & passes).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of each document under a model that never saw a tenth of them."""
+    return class_model.score_texts(read_table(spark, source_dir, "documents"), held_out=_share(10) == 0)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the strict finds, and all spans."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(documents, personal_data.train(documents))
+    strict, every = F.col("strict_spans"), F.concat("strict_spans", "scored_spans")
+    by_kind = [_of(every, kind) for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *(_count(strict, kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        _digest(strict).alias("base_sha256"),
+        written(F.concat(*map(F.array_sort, by_kind))).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document: counts and digest of the finds by format, and all spans."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_scan.with_secret_spans(documents, secret_scan.train(documents))
+    return found.select(
+        "doc_id",
+        *(_count(F.col("format_spans"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        _digest(F.col("format_spans")).alias("base_sha256"),
+        written(F.array_sort(F.concat("format_spans", "random_spans"))).alias("spans"),
+    )
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(_of(spans, kind)).cast("long")
+
+
+def _of(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, edited or not, and where it stands."""
     documents, benchmark = (read_table(spark, source_dir, x) for x in ("documents", "benchmark"))
@@ -47,3 +117,19 @@ def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def training_shards(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Tokens of all documents in training order, in shards of fixed stride."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return training_order.write_training_order(read_table(spark, source_dir, "documents"), ranks_file, key=1)
+
+
+def sampled_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """A sampled segmentation of each document, and whether it gives the text back."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    encoded = piece_sampling.encode(documents, model_file, row_key=F.col("doc_id"))
+    decoded = piece_sampling.decode(encoded, model_file, into="decoded")
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", lossless.alias("lossless"))

@@ -83,6 +83,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_sums(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums whose differences give keys: of bytes a to b, ``mix((sums[b] - sums[a]) * down[a])``."""
+    up, down = _powers(len(data) + 1)
+    value = _BYTE_VALUE[_FOLD] if fold_case else _BYTE_VALUE
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(value[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def split_words(texts: pa.Array, fold_case: bool = False, punctuation: bool = True) -> Words:
     """Words of each text; ``fold_case`` gives A-Z the keys of a-z.
 
@@ -98,10 +107,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, punctuation: bool = Tr
     begins[edges] |= ~space[edges]
     ends[edges - 1] |= ~space[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers(len(data) + 1)
-    value = _BYTE_VALUE[_FOLD] if fold_case else _BYTE_VALUE
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value[data] * up[: len(data)], out=sums[1:])
+    sums, down = byte_sums(data, fold_case)
     keys = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(data, offsets, starts, ends, keys, np.searchsorted(starts, offsets))
 
