@@ -211,6 +211,8 @@ def encode(documents: DataFrame, model_file: str, row_key: Column, seed: int = 0
         ]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
+    # Marked so that a plan that uses the column twice doesn't sample twice.
+    sample = sample.asNondeterministic()
     return documents.withColumn(column, sample("text", F.xxhash64(row_key, F.lit(seed))))
 
 
