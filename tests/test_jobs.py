@@ -95,15 +95,12 @@ def test_validation_splits_every_row(spark, odd_dir, scratch):
     assert same_rows(rows_of(clean.unionByName(quarantine.drop("reasons"))), rows_of(raw))
 
 
-def test_file_ordinals_agree_between_listing_and_ranking(spark, scratch, monkeypatch):
+def test_row_ids_are_unique_over_many_files(spark, scratch):
     from wayfare.operators import ids
 
     spark.range(50).repartition(4).write.parquet(f"{scratch}/many")
     df = spark.read.parquet(f"{scratch}/many")
     listed = rows_of(ids.with_row_ids(df, "rid").select("rid", "id"))
-    monkeypatch.setattr(ids, "MAX_LISTED_FILES", 0)
-    ranked = rows_of(ids.with_row_ids(df, "rid").select("rid", "id"))
-    assert sorted(listed) == sorted(ranked)
     assert len({r[0] for r in listed}) == 50
 
 
@@ -116,3 +113,13 @@ def test_jobs_publish_empty_tables(spark, scratch):
     assert trip_jobs.enrich_trips_zones(spark, src, output=f"{scratch}/e").count() == 0
     assert trip_jobs.combine_trip_extracts(spark, src, output=f"{scratch}/c").count() == 0
     assert trip_jobs.validate_trips(spark, src, output=f"{scratch}/v").count() == 0
+
+
+def test_csv_lookup_keeps_every_value(spark, scratch):
+    from wayfare.sources.tables import read_csv
+
+    rows = [(1, 'The "Old" Town, East', " x ", "Core"), (2, "", "Harbour", None), (3, "a,b", "é", "Outer")]
+    frame = spark.createDataFrame(rows, ZONES_SCHEMA)
+    options = {"header": True, "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    frame.coalesce(1).write.options(**options).csv(f"{scratch}/zones")
+    assert sorted(rows_of(read_csv(spark, f"{scratch}/zones", ZONES_SCHEMA))) == rows

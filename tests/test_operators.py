@@ -9,28 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from wayfare.functions.numeric import exact_mean, exact_sum, guarded_corr
+from wayfare.functions.numeric import guarded_corr
 from wayfare.functions.text import is_punctuation, split_tokens
 from wayfare.functions.time import day_name, duration_minutes, time_period
-from wayfare.operators.enrich import has_at_most, lookup
+from wayfare.operators.enrich import lookup
 from wayfare.operators.measures import count_where, grouped, grouped_via_lookup, mean_of, row_count
 from wayfare.operators.quality import count_rules, flag_rows
 from wayfare.operators.ranking import extreme_groups, top_k_per_group
 from wayfare.operators.reconcile import conform
 
 
-def test_exact_sum_handles_negative_and_fractional_values(spark):
-    values = [-5.25, 0.1, 0.2, 1e9 + 0.01, -0.000001, None, 3.0]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    total = df.agg(exact_sum("x").alias("s")).first()["s"]
-    assert total == sum(Decimal(str(v)) for v in values if v is not None)
-    mean = df.agg(exact_mean("x").alias("m")).first()["m"]
-    assert mean == float(total / 6)
-
-
-def test_exact_mean_of_nothing_is_null(spark):
-    df = spark.createDataFrame([(None,), (None,)], "x double")
-    assert df.agg(exact_mean("x")).first()[0] is None
+def test_means_keep_tiny_values_and_allow_nan(spark):
+    facts = spark.createDataFrame([(1, 1e-7), (1, 3e-7), (2, float("nan")), (3, None)], "k int, v double")
+    got = dict(rows_of(grouped(facts, ["k"], [mean_of("m", F.col("v"))])))
+    assert abs(got[1] - 2e-7) < 1e-15 and got[2] != got[2] and got[3] is None
 
 
 def test_two_level_measures_equal_one_level(spark):
@@ -54,11 +46,6 @@ def test_lookup_keeps_unmatched_rows_and_only_listed_columns(spark):
     assert sorted(rows_of(out), key=str) == sorted([(1, 2, "x", "y"), (5, 1, None, "x")], key=str)
 
 
-def test_has_at_most(spark):
-    df = spark.range(10)
-    assert has_at_most(df, 10) and not has_at_most(df, 9)
-
-
 def test_extreme_groups_break_ties_by_earliest_key_and_null_last(spark):
     counts = spark.createDataFrame(
         [(dt.date(2024, 1, 3), 5), (dt.date(2024, 1, 1), 5), (None, 1), (dt.date(2024, 1, 2), 1)],

@@ -9,7 +9,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wayfare.functions.numeric import exact_mean
 from wayfare.functions.text import PUNCTUATION, STOP_WORDS
 from wayfare.plans.word_counts import word_counts
 
@@ -42,16 +41,3 @@ def test_word_counts_match_python(spark, lines, stage):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = {r["word"]: r["count"] for r in word_counts(df, stage).collect()}
     assert got == dict(python_counts(lines, stage))
-
-
-@SETTINGS
-@given(values=amounts)
-def test_exact_mean_matches_decimal_arithmetic(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
-    present = [Decimal(str(v)) for v in values if v is not None]
-    got = df.agg(exact_mean("x")).first()[0]
-    if not present:
-        assert got is None
-    else:
-        # One rounding of the exact total to a double, then one division.
-        assert got == float(sum(present)) / len(present)

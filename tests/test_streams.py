@@ -78,10 +78,21 @@ def test_watermark_drops_rows_later_than_allowed(spark, scratch):
     # Spark drops rows behind the watermark of the batch before; by the third
     # arrival that is 12:00, so the 10:20 pickup is late and the 16:00 one is not.
     land("c", [base + dt.timedelta(minutes=20), base + 6 * hour])
-    st.hourly_zone_counts(spark, f"{landing}/*", out, ck, max_files_per_trigger=1)
-    got = {(r["window_start"], r["count"]) for r in spark.read.parquet(out).collect()}
+    st.hourly_zone_counts(spark, f"{landing}/*", out, ck, dt.datetime(2019, 2, 1), max_files_per_trigger=1)
+    got = {(r["window_start"], r["count"]) for r in st.read_hourly_counts(spark, out).collect()}
     assert (base, 1) in got
     assert (base + 3 * hour, 2) in got
+    # The hour still open counts, and only the late row is missing.
+    assert (base + 6 * hour, 1) in got and sum(n for _, n in got) == 4
+
+
+def test_hourly_counts_and_misdated_rows_add_up_to_the_input(spark, small_dir, scratch):
+    before = dt.datetime(2080, 1, 1)
+    st.hourly_zone_counts(spark, small_dir, f"{scratch}/log", f"{scratch}/c1", before, "trips.parquet")
+    st.misdated_pickups(spark, small_dir, f"{scratch}/misdated", f"{scratch}/c2", before, "trips.parquet")
+    counted = st.read_hourly_counts(spark, f"{scratch}/log").agg(F.sum("count")).first()[0]
+    aside = spark.read.parquet(f"{scratch}/misdated").count()
+    assert counted + aside == spark.read.parquet(f"{small_dir}/trips.parquet").count()
 
 
 def test_stream_lookups_equal_batch_reports(spark, odd_dir):
@@ -129,7 +140,7 @@ def test_future_dated_pickups_are_kept_aside(spark, scratch):
         rows.append((1, pickup, pickup + dt.timedelta(minutes=5), 1, 1.0, 1, "N", 7, 8, 1, 5.0, 0.0, 0.5, 1.0, 0.0, 0.3, 6.8, 0.0))
     # A made-up meter record dated decades ahead, as mistyped years appear in real extracts.
     spark.createDataFrame(rows, TRIPS_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
-    st.future_pickups(spark, f"{landing}/*", f"{scratch}/future", f"{scratch}/ck")
+    st.misdated_pickups(spark, f"{landing}/*", f"{scratch}/future", f"{scratch}/ck", dt.datetime(2019, 2, 1))
     kept = spark.read.parquet(f"{scratch}/future").collect()
     assert [r["tpep_pickup_datetime"].year for r in kept] == [2088]
 

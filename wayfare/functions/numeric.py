@@ -1,70 +1,15 @@
-"""Exact, order-independent numeric aggregates.
-
-Amounts and distances are stored as doubles with a few decimals. Summing
-doubles gives results that depend on how rows are split across tasks. Here
-each value is split into its whole part and its fraction in millionths,
-both summed as 64-bit integers; the two sums are combined once per group
-into an exact ``DECIMAL(38, 6)``. For values with at most six decimals this
-equals the exact decimal sum, whatever the partitioning or the order in
-which partial sums are merged, and it costs about as much as a double sum
-(a decimal aggregation buffer is several times slower). The single rounding
-happens at the final division. NaN or infinite values are not supported.
-"""
+"""Numeric aggregates that give null, not an error, where they are undefined."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEAN_SCALE = 6
-_UNITS = 10**MEAN_SCALE
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def whole_part(c: str | Column) -> Column:
-    """Integer part (floor) of a value, as a long."""
-    return F.floor(_col(c)).cast("long")
-
-
-def fraction_units(c: str | Column) -> Column:
-    """Fraction above the floor in millionths, as a long (0 .. 10**6)."""
-    col = _col(c)
-    return F.rint((col - F.floor(col)) * F.lit(float(_UNITS))).cast("long")
-
-
-def combine_parts(whole_sum: Column, units_sum: Column) -> Column:
-    """Exact decimal total from summed whole parts and summed millionths."""
-    micro = whole_sum.cast("decimal(38,0)") * F.lit(_UNITS) + units_sum.cast("decimal(38,0)")
-    return micro * F.expr("0.000001BD")
-
-
-def exact_sum(c: str | Column) -> Column:
-    """Exact decimal sum of a numeric column (nulls skipped)."""
-    return combine_parts(F.sum(whole_part(c)), F.sum(fraction_units(c)))
-
-
-def mean_from_parts(total: Column, count: Column) -> Column:
-    """Double mean from an exact total and a count; null when the count is 0."""
-    return F.when(count > 0, total.cast("double") / count.cast("double"))
-
-
-def exact_mean(c: str | Column) -> Column:
-    """Mean over non-null values from an exact sum."""
-    col = _col(c)
-    return mean_from_parts(exact_sum(col), F.count(col))
-
-
-def exact_mean_sql(expr: str) -> str:
-    """Spark SQL text of :func:`exact_mean` over the expression ``expr``."""
-    whole = f"SUM(CAST(FLOOR({expr}) AS BIGINT))"
-    units = f"SUM(CAST(RINT(({expr} - FLOOR({expr})) * {float(_UNITS)}) AS BIGINT))"
-    total = f"((CAST({whole} AS DECIMAL(38,0)) * {_UNITS} + CAST({units} AS DECIMAL(38,0))) * 0.000001BD)"
-    return f"CASE WHEN COUNT({expr}) > 0 THEN CAST({total} AS DOUBLE) / COUNT({expr}) END"
-
-
 def guarded_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over pairs where both values are present.
 

@@ -2,9 +2,8 @@
 
 A trip refers to the zone lookup twice (pickup and dropoff). Each role is a
 left equi-join on the role's key, so unmatched facts stay with null
-attributes. The lookup is broadcast only after its row count has been
-checked against ``max_broadcast_rows``; larger lookups fall back to a
-shuffle join that adaptive execution can re-plan and de-skew.
+attributes. Spark broadcasts the lookup if its size allows, and otherwise
+shuffles both sides, splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -14,19 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` if its size is proven small, else ``df`` as is."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def lookup(
     facts: DataFrame,
@@ -34,7 +20,6 @@ def lookup(
     key: str,
     roles: Mapping[str, str],
     columns: Mapping[str, str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``dim`` to ``facts`` once per role.
 
@@ -44,13 +29,11 @@ def lookup(
     ``pickup_borough``. Only the listed columns are carried. The dimension
     key must be unique, or facts would be multiplied.
     """
-    small = has_at_most(dim, max_broadcast_rows)
     out = facts
     for role, fact_key in roles.items():
         side = dim.select(
             F.col(key).alias(f"__{role}_key"),
             *[F.col(src).alias(f"{role}_{suffix}") for src, suffix in columns.items()],
         )
-        side = F.broadcast(side) if small else side
         out = out.join(side, out[fact_key] == side[f"__{role}_key"], "left").drop(f"__{role}_key")
     return out

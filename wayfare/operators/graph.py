@@ -35,7 +35,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.enrich import sized_broadcast
 from wayfare.workspace import work_dir
 
 
@@ -51,8 +50,8 @@ def _plus_product(base: DataFrame, matrix: DataFrame, vector: DataFrame, partiti
     return base.unionByName(flows).repartition(partitions, "node").groupBy("node").agg(F.sum("v").alias("v"))
 
 
-def _square(matrix: DataFrame, max_broadcast_edges: int) -> DataFrame:
-    a, b = matrix.alias("a"), sized_broadcast(matrix, max_broadcast_edges).alias("b")
+def _square(matrix: DataFrame) -> DataFrame:
+    a, b = matrix.alias("a"), matrix.alias("b")
     return (
         a.join(b, F.col("a.dst") == F.col("b.src"))
         .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
@@ -79,7 +78,6 @@ def pagerank(
     check_every: int = 5,
     max_doublings: int = 3,
     max_square_products: int = 50_000_000,
-    max_broadcast_edges: int = 2_000_000,
     nodes_per_partition: int = 200_000,
     node_col: str = "node",
     rank_col: str = "rank",
@@ -117,10 +115,10 @@ def pagerank(
     for _ in range(max_doublings):
         if _square_products(matrix) > max_square_products:
             break
-        series = _plus_product(series, sized_broadcast(matrix, max_broadcast_edges), series, parts).checkpoint()
-        matrix = _square(matrix, max_broadcast_edges).checkpoint()
+        series = _plus_product(series, matrix, series, parts).checkpoint()
+        matrix = _square(matrix).checkpoint()
 
-    step = sized_broadcast(matrix, max_broadcast_edges)
+    step = matrix
     x = last_cut = series
     for iteration in range(1, max_iterations + 1):
         x = _plus_product(series, step, x, parts)
@@ -132,7 +130,9 @@ def pagerank(
                 .first()[0]
             )
             last_cut = x
-            if delta is not None and delta < tolerance:
+            if delta is None or delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     total = x.agg(F.sum("v")).scalar()
     return x.select(F.col("node").alias(node_col), (F.col("v") / total).alias(rank_col))

@@ -18,14 +18,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILE_SHIFT = 36  # up to 2**36 rows per file, 2**27 files
-# Up to this many input files the ordinal table is built from the driver's
-# listing as one array literal; beyond it (many small files) the distinct
-# paths are ranked by a distributed aggregate instead.
-MAX_LISTED_FILES = 200_000
 _FILE = "__source_file"
 _ROW = "__source_row"
 # "scheme:///path" and "scheme:/path" name the same file; compare one form.
@@ -49,24 +45,20 @@ def compose_id(ordinal: Column, row_index: Column, shift: int) -> Column:
     ).otherwise(F.raise_error(F.lit(f"row index beyond 2^{shift} in one file")))
 
 
-def _file_ordinals(df: DataFrame, positioned: DataFrame) -> DataFrame:
+def _file_ordinals(df: DataFrame) -> DataFrame:
     """(file, ordinal) for every input file of ``df``, in path order."""
     listed = sorted({re.sub(_SCHEME_SLASHES, r"\1:/", f) for f in df.inputFiles()})
     spark = df.sparkSession
-    if 0 < len(listed) <= MAX_LISTED_FILES:
-        # One array literal, exploded in the JVM: no Python worker is involved.
-        files = spark.range(1).select(F.posexplode(F.lit(listed)).alias("__file_ordinal", _FILE))
-        return F.broadcast(files)
-    # No listing available, or a very long one: rank the distinct paths
-    # (one small aggregate; the window runs over the file list only).
-    ranked = positioned.select(_FILE).distinct()
-    return ranked.withColumn("__file_ordinal", F.row_number().over(Window.orderBy(_FILE)) - 1)
+    # One array literal, exploded in the JVM. The list of files, which the driver holds
+    # anyway, is always the side that is sent, so rows are never shuffled for their ids.
+    files = spark.range(1).select(F.posexplode(F.lit(listed).cast("array<string>")).alias("__file_ordinal", _FILE))
+    return F.broadcast(files)
 
 
 def with_row_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     """Prepend a lasting unique id to every row of a Parquet scan."""
     positioned = with_source_position(df)
-    joined = positioned.join(_file_ordinals(df, positioned), _FILE, "left")
+    joined = positioned.join(_file_ordinals(df), _FILE, "left")
     return joined.select(
         compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col),
         *[F.col(c) for c in df.columns],
@@ -93,7 +85,7 @@ def attach_ids(source: DataFrame, picked: DataFrame, id_col: str = "trip_id") ->
 
     ``source`` is the file scan the rows were picked from.
     """
-    ordinals = _file_ordinals(source, with_source_position(source))
+    ordinals = _file_ordinals(source)
     joined = picked.join(ordinals, _FILE, "left")
     rest = [c for c in picked.columns if c not in (_FILE, _ROW)]
     return joined.select(compose_id(F.col("__file_ordinal"), F.col(_ROW), FILE_SHIFT).alias(id_col), *rest)

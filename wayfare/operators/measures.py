@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.numeric import combine_parts, fraction_units, mean_from_parts, whole_part
 from wayfare.operators.enrich import lookup
 
 
@@ -59,17 +58,7 @@ def count_where(name: str, predicate: Column) -> Measure:
 
 
 def mean_of(name: str, value: Column) -> Measure:
-    """Mean of non-null values from exact integer partial sums."""
-    return Measure(
-        name,
-        (("w", F.sum(whole_part(value))), ("u", F.sum(fraction_units(value))), ("c", F.count(value))),
-        (("w", "sum"), ("u", "sum"), ("c", "sum")),
-        mean_from_parts(combine_parts(_part(name, "w"), _part(name, "u")), _part(name, "c")),
-    )
-
-
-def double_mean_of(name: str, value: Column) -> Measure:
-    """Mean of non-null values of a derived, unbounded-precision double."""
+    """Mean of non-null values."""
     return Measure(
         name,
         (("s", F.sum(value.cast("double"))), ("c", F.count(value))),

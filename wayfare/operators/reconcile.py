@@ -3,7 +3,8 @@
 Columns are matched by name ignoring case. Each value is cast to the
 declared type and cast back; if the round trip changes a non-null value,
 the job fails instead of silently losing precision. Columns an extract
-lacks are null in its rows.
+lacks are null in its rows; columns that the schema lacks are an error, so no
+data is left out unnoticed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ def lossless_cast(c: Column, source_type, target_type, name: str) -> Column:
 def conform(df: DataFrame, target: StructType) -> DataFrame:
     """Select ``df`` in the ``target`` schema (case-insensitive names)."""
     by_lower = {f.name.lower(): f for f in df.schema.fields}
+    unknown = sorted(by_lower.keys() - {f.name.lower() for f in target.fields})
+    if unknown:
+        raise ValueError(f"columns that the target schema lacks: {', '.join(unknown)}")
     out = []
     for field in target.fields:
         src = by_lower.get(field.name.lower())

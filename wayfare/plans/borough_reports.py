@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.numeric import exact_mean
 from wayfare.functions.time import PICKUP, day_name, duration_minutes, time_period
 from wayfare.operators.enrich import lookup
 from wayfare.operators.ids import attach_ids, positioned_rows
@@ -279,8 +278,8 @@ def trips_top_zone_routes(spark: SparkSession, source_dir: str, k: int = 20) ->
     """The ``k`` busiest zone-to-zone routes with names, count and means."""
     routes = inputs.trips(spark, source_dir).groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        exact_mean("total_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("total_amount").alias("avg_fare"),
     )
     best = top_k(routes, [F.desc("trips"), F.asc("PULocationID"), F.asc("DOLocationID")], k)
     named = lookup(

@@ -19,7 +19,7 @@ from wayfare.plans.borough_reports import BOROUGH
 # Rank error of the quantile summaries is 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 100_000
 # Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.015
 
 
 def approx_distance_quantiles_by_borough(

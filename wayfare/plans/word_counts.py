@@ -24,7 +24,6 @@ from wayfare.functions.text import (
     kept_after_stop_words,
     split_tokens,
 )
-from wayfare.operators.enrich import sized_broadcast
 from wayfare.operators.ranking import top_k_per_group
 from wayfare.plans import inputs
 
@@ -132,7 +131,7 @@ def words_compare_editions(spark: SparkSession, source_dir: str, first: str = "e
     books = inputs.books(spark, source_dir).where(F.col("lang").isin(first, second))
     works = books.groupBy("work_id").agg(F.count_distinct("lang").alias("langs")).where(F.col("langs") == 2)
     editions = books.join(works, "work_id", "left_semi").select("book_id", "work_id", "lang")
-    lines = inputs.book_lines(spark, source_dir).join(sized_broadcast(editions), "book_id")
+    lines = inputs.book_lines(spark, source_dir).join(editions, "book_id")
     toks = tokens(lines, "lower", keep=("work_id", "lang")).where(F.col("word") != "")
     return toks.groupBy("work_id", "word").agg(
         F.count_if(F.col("lang") == first).alias(f"{first}_count"),
@@ -140,7 +139,7 @@ def words_compare_editions(spark: SparkSession, source_dir: str, first: str = "e
     )
 
 
-def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of the cleaned vocabulary size (no shuffle of words)."""
     return tokens(_lines(spark, source_dir), "clean").agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")

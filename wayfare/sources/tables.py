@@ -113,6 +113,8 @@ def read_csv(
         spark.read.option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')  # a doubled quote stands for one
+        .option("emptyValue", "")  # a quoted empty string is no null
     )
     if schema is None:
         reader = reader.option("inferSchema", True)

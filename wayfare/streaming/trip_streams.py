@@ -10,14 +10,15 @@ output and checkpoint paths for long-running use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from wayfare.functions.time import PICKUP, with_time_features
-from wayfare.operators.enrich import sized_broadcast
 from wayfare.operators.ids import compose_id
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import invalid_rules
@@ -41,6 +42,15 @@ INGESTED_SCHEMA = StructType(
     ]
 )
 
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("window_end", TimestampNTZType()),
+        StructField("PULocationID", IntegerType()),
+        StructField("count", LongType()),
+    ]
+)
+
 # Trip ids of streamed rows: batch_id << 40 | file rank in batch << 32 | row in file.
 FILES_PER_BATCH_LIMIT = 256
 _ROW_BITS = 32
@@ -66,7 +76,7 @@ def ingest_batch(output: str):
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         files = batch.select("__source_file").distinct()
         ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy("__source_file")) - 1)
-        rows = batch.join(sized_broadcast(ranked, FILES_PER_BATCH_LIMIT), "__source_file")
+        rows = batch.join(F.broadcast(ranked), "__source_file")
         rank = F.when(F.col("__file_rank") < FILES_PER_BATCH_LIMIT, F.col("__file_rank")).otherwise(
             F.raise_error(F.lit(f"more than {FILES_PER_BATCH_LIMIT} files in one batch"))
         )
@@ -133,7 +143,7 @@ def stream_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
     )
     trips = _table_stream(spark, source_dir)
-    joined = trips.join(sized_broadcast(zones), trips["PULocationID"] == zones["__zone"], "left")
+    joined = trips.join(zones, trips["PULocationID"] == zones["__zone"], "left")
     counts = joined.groupBy("pickup_borough").count()
     return _running(spark, counts, "pickups_by_borough", ["pickup_borough"], ["count"]).orderBy(
         F.desc("count"), F.asc_nulls_last("pickup_borough")
@@ -155,7 +165,7 @@ def stream_daily_borough_windows(spark: SparkSession, source_dir: str) -> DataFr
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
     )
     trips = _table_stream(spark, source_dir).where(F.col(PICKUP).isNotNull())
-    joined = trips.join(sized_broadcast(zones), trips["PULocationID"] == zones["__zone"], "left")
+    joined = trips.join(zones, trips["PULocationID"] == zones["__zone"], "left")
     counts = joined.groupBy(F.window(PICKUP, "1 day").alias("w"), "pickup_borough").count().select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_borough", "count"
     )
@@ -178,72 +188,66 @@ def hourly_zone_counts(
     landing: str,
     output: str,
     checkpoint: str,
+    before: dt.datetime,
     file_glob: str | None = None,
     lateness: str = "1 hour",
     max_files_per_trigger: int = 16,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Hourly pickups per zone, final once the watermark passes the hour.
-
-    Rows whose pickup is more than ``lateness`` behind the newest pickup
-    seen in earlier batches are dropped as late. Pickups dated after the
-    current time cannot be placed in event time and are left to
-    :func:`future_pickups`, so one mistyped future year does not push the
-    watermark past every real row.
-    Finished windows are appended to a Parquet table (exactly once through
-    the file sink's log).
+    """Hourly pickups per zone; read them with :func:`read_hourly_counts`.
+
+    Rows whose pickup is more than ``lateness`` behind the newest pickup seen in
+    earlier batches are dropped as late. Pickups from ``before`` on are mistyped
+    dates, which would push the watermark past every real row;
+    :func:`misdated_pickups` keeps those. Hours still open are part of the result.
     """
-    trips = _trip_stream(spark, landing, file_glob, max_files=max_files_per_trigger).where(
-        F.col(PICKUP).isNotNull() & (F.col(PICKUP) <= F.localtimestamp())
-    )
+    trips = _trip_stream(spark, landing, file_glob, max_files=max_files_per_trigger)
+    trips = trips.where(F.col(PICKUP) < F.lit(before).cast("timestamp_ntz"))
     # Watermarks need an instant; the wall-clock pickup read as UTC is one,
     # and hourly windows on it are the wall-clock hours.
     event = F.timestamp_seconds(F.unix_timestamp(PICKUP))
-    counts = (
-        trips.withColumn("__event", event)
-        .withWatermark("__event", lateness)
-        .groupBy(F.window("__event", "1 hour").alias("w"), "PULocationID")
-        .count()
-        .select(
-            wall_clock(F.col("w.start")).alias("window_start"),
-            wall_clock(F.col("w.end")).alias("window_end"),
-            "PULocationID",
-            "count",
-        )
+    hours = trips.withColumn("__event", event).withWatermark("__event", lateness)
+    counts = hours.groupBy(F.window("__event", "1 hour").alias("w"), "PULocationID").count()
+    counts = counts.select(
+        wall_clock(F.col("w.start")).alias("window_start"), wall_clock(F.col("w.end")).alias("window_end"), "PULocationID", "count"
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return start(writer, checkpoint, None, every)
+    return update_log(counts, output, checkpoint, every=every)
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Latest count of every hour and zone that :func:`hourly_zone_counts` has seen."""
+    return read_latest(spark, output, ["window_start", "window_end", "PULocationID"], ["count"], HOURLY_SCHEMA)
 
 
-def future_pickups(
+def misdated_pickups(
     spark: SparkSession,
     landing: str,
     output: str,
     checkpoint: str,
+    before: dt.datetime,
     file_glob: str | None = None,
     max_files_per_trigger: int = 16,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Append trips whose pickup is dated after the current time to ``output``.
-
-    These are the rows :func:`hourly_zone_counts` cannot place in event time;
-    keeping them in their own table means no arriving row goes unaccounted.
-    """
-    trips = _trip_stream(spark, landing, file_glob, max_files=max_files_per_trigger).where(
-        F.col(PICKUP) > F.localtimestamp()
-    )
+    """Append trips that :func:`hourly_zone_counts` can't place to ``output``: those from ``before`` on, or without pickup."""
+    trips = _trip_stream(spark, landing, file_glob, max_files=max_files_per_trigger)
+    trips = trips.where(F.col(PICKUP).isNull() | (F.col(PICKUP) >= F.lit(before).cast("timestamp_ntz")))
     writer = trips.writeStream.outputMode("append").format("parquet").option("path", output)
     return start(writer, checkpoint, None, every)
 
 
 def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Finished hourly pickup counts per zone under a one-hour watermark.
+    """Hourly pickup counts per zone under a one-hour watermark.
 
-    Future-dated pickups go to a separate table next to the result
-    (``future_pickups``) rather than into any window.
+    Pickups after the month that most trips fall in are kept in a table of their own
+    next to the result (``misdated``) rather than in any window.
     """
     run = run_path(spark, "hourly_zone_watermark")
     landing, glob = table_stream_source(spark, source_dir, "trips")
-    hourly_zone_counts(spark, landing, f"{run}/table", f"{run}/checkpoint", glob)
-    future_pickups(spark, landing, f"{run}/future_pickups", f"{run}/future_checkpoint", glob)
-    return spark.read.parquet(f"{run}/table").orderBy("window_start", "PULocationID")
+    months = inputs.trips(spark, source_dir).groupBy(F.trunc(F.to_date(PICKUP), "month").alias("month")).count()
+    main = months.where("month is not null").orderBy(F.desc("count"), "month").first()
+    after = (main["month"] + dt.timedelta(days=32)).replace(day=1) if main else dt.date.max
+    before = dt.datetime.combine(after, dt.time())
+    hourly_zone_counts(spark, landing, f"{run}/log", f"{run}/checkpoint", before, glob)
+    misdated_pickups(spark, landing, f"{run}/misdated", f"{run}/misdated_checkpoint", before, glob)
+    return read_hourly_counts(spark, f"{run}/log").orderBy("window_start", "PULocationID")
