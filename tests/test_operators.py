@@ -21,7 +21,7 @@ from wayfare.operators.reconcile import conform
 
 def test_means_keep_tiny_values_and_allow_nan(spark):
     facts = spark.createDataFrame([(1, 1e-7), (1, 3e-7), (2, float("nan")), (3, None)], "k int, v double")
-    got = dict(rows_of(grouped(facts, ["k"], [mean_of("m", F.col("v"))])))
+    got = {r["k"]: r["m"] for r in grouped(facts, ["k"], [mean_of("m", F.col("v"))]).collect()}
     assert abs(got[1] - 2e-7) < 1e-15 and got[2] != got[2] and got[3] is None
 
 

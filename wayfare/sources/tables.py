@@ -114,7 +114,9 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')  # a doubled quote stands for one
-        .option("emptyValue", "")  # a quoted empty string is no null
+        # Fields left blank become null; a quoted empty string stays one.
+        .option("nullValue", "\x00")
+        .option("emptyValue", "")
     )
     if schema is None:
         reader = reader.option("inferSchema", True)
