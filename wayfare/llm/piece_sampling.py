@@ -11,12 +11,15 @@ lattice built once for many texts. Bytes that no piece covers stand for themselv
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from wayfare.llm.words import byte_sums, chunks, mix, text_bytes
@@ -25,6 +28,8 @@ from wayfare.llm.words import byte_sums, chunks, mix, text_bytes
 _BYTE_WEIGHT = -30.0
 _SPACE_SIGN = "▁"
 _UPPER = np.uint64(44)
+#: A lattice takes many times the memory of its text.
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,7 @@ class Pieces:
     maybe: tuple[np.ndarray, ...]  # which upper bits the keys have
     weights: np.ndarray
     bytes_ids: np.ndarray  # piece of each single byte
+    bare: np.ndarray  # bytes that are no character with a piece of its own
     data: np.ndarray  # all pieces' bytes, one after another
     edges: np.ndarray
 
@@ -79,7 +85,8 @@ def load_pieces(model_file: str, sharpness: float = 1.0) -> Pieces:
         maybe[n - 1, key >> _UPPER] = True
         ids.append(np.fromiter(table.values(), np.int64, len(table))[order])
     edges = np.append(0, np.cumsum([len(x) for x in texts]))
-    return Pieces(tuple(keys), tuple(ids), tuple(maybe), weights, by_byte, np.frombuffer(b"".join(texts), np.uint8), edges)
+    bare = np.array([bytes([b]) not in known for b in range(256)])
+    return Pieces(tuple(keys), tuple(ids), tuple(maybe), weights, by_byte, bare, np.frombuffer(b"".join(texts), np.uint8), edges)
 
 
 def _find(key: np.ndarray, keys: np.ndarray, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +108,10 @@ def _lattice(data: np.ndarray, begins: np.ndarray, pieces: Pieces) -> tuple[np.n
     limit, origin = np.repeat(begins + sizes, sizes), np.repeat(begins, sizes)
     sums, down = byte_sums(data)
     start = np.arange(n)
-    ends, lengths, found = [start + 1], [np.ones(n, np.int32)], [pieces.bytes_ids[data]]
-    weights = [np.full(n, _BYTE_WEIGHT)]
+    # Only bytes that are no piece of their own need to stand for themselves.
+    bare = np.flatnonzero(pieces.bare[data])
+    ends, lengths, found = [bare + 1], [np.ones(len(bare), np.int32)], [pieces.bytes_ids[data[bare]]]
+    weights = [np.full(len(bare), _BYTE_WEIGHT)]
     for length, (keys, ids, maybe) in enumerate(zip(pieces.keys, pieces.ids, pieces.maybe), 1):
         start = start[start + length <= limit[start]]
         same, at = _find(mix((sums[start + length] - sums[start]) * down[start]), keys, maybe)
@@ -194,26 +203,28 @@ def join_pieces(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
-def encode(documents: DataFrame, model_file: str, row_key: Column, seed: int = 0, column: str = "piece_ids") -> DataFrame:
-    """Add ``column``: a sampled segmentation of ``text`` as an array of piece ids.
+def encode(documents: DataFrame, model_file: str, row_key: Column, seed: int = 0) -> DataFrame:
+    """Add ``piece_ids``, a sampled segmentation of ``text``, and ``lossless``.
 
-    Every row is kept; null and empty texts have no pieces. Rows with equal text and
-    ``row_key`` have equal pieces; a null key is one key. A column of that name is
-    replaced. ``model_file`` is read by the caller and sent to the tasks.
+    ``lossless`` tells whether the pieces were decoded to the very text. Every row is
+    kept; null and empty texts have no pieces. Rows with equal text and ``row_key``
+    have equal pieces; a null key is one key. Columns of these names are replaced.
+    ``model_file`` is read by the caller and sent to the tasks.
     """
     shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-
-    @F.arrow_udf("array<int>")
-    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        rows = pa.record_batch({"text": texts, "key": keys})
-        found = [
-            sample_pieces(x.column("text"), x.column("key").to_numpy().view(np.uint64), shared.value) for x in chunks([rows])
-        ]
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
-
-    # Marked so that a plan that uses the column twice doesn't sample twice.
-    sample = sample.asNondeterministic()
-    return documents.withColumn(column, sample("text", F.xxhash64(row_key, F.lit(seed))))
+    rows = documents.drop("piece_ids", "lossless")
+    schema = StructType(rows.schema.fields).add("piece_ids", ArrayType(IntegerType())).add("lossless", BooleanType())
+
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, _CHUNK_BYTES):
+            *columns, keys = batch.columns
+            texts = batch.column("text").fill_null("")
+            ids = sample_pieces(texts, keys.to_numpy().view(np.uint64), shared.value)
+            lossless = pc.equal(join_pieces(ids, shared.value), texts)
+            yield pa.record_batch([*columns, ids, lossless], schema.names)
+
+    keyed = rows.withColumn("_row_key", F.xxhash64(row_key, F.lit(seed)))
+    return keyed.mapInArrow(sample, schema)
 
 
 def decode(encoded: DataFrame, model_file: str, column: str = "piece_ids", into: str = "text") -> DataFrame:

@@ -130,6 +130,4 @@ def sampled_pieces(spark: SparkSession, source_dir: str, model_file: str | None
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     encoded = piece_sampling.encode(documents, model_file, row_key=F.col("doc_id"))
-    decoded = piece_sampling.decode(encoded, model_file, into="decoded")
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", lossless.alias("lossless"))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "lossless")

@@ -130,15 +130,15 @@ def gram_starts(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) <= last)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each piece holds about ``CHUNK_BYTES`` of text."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that each piece holds about ``size`` bytes of text."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        _, offsets = text_bytes(batch.column(column))
+        _, offsets = text_bytes(batch.column("text"))
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[begin] + CHUNK_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
