@@ -49,8 +49,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Cut texts into sampled pieces, and tell whether these give the text back."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = piece_sampling.encode(docs.select("doc_id", "text"), model_file, row_key=F.col("doc_id"))
-    decoded = piece_sampling.decode(encoded, model_file, into="decoded")
-    return decoded.select("doc_id", "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    return encoded.select("doc_id", "piece_ids", "lossless")
 
 
 STAGES = [
