@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
+from wayfare.llm.key_filter import build_filter, may_have
 from wayfare.llm.words import chunks, gram_starts, grams, mix, pack, parts_for, split_words, unpack
 from wayfare.workspace import work_dir
 
@@ -277,16 +278,19 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     described = rows.mapInArrow(_describe, "doc_id long, n_shingles long, key long").checkpoint()
     named = described.where("doc_id is not null and n_shingles > 0")
 
+    common = _common_sets(rows.where("doc_id is not null")).checkpoint()
+    bitmap = documents.sparkSession.sparkContext.broadcast(build_filter(common))
+
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             keys, first, sets = _shingle_sets(batch.column("text"))
-            right = np.flatnonzero(_signed(sets) == batch.column("key").to_numpy())
-            packed = pack(keys, first)
-            yield pa.record_batch({"key": _signed(sets[right]), "shingles": pa.array([packed[i] for i in right], pa.binary())})
+            sets, one = np.unique(_signed(sets), return_index=True)
+            chosen = np.flatnonzero(may_have(bitmap.value, sets) & (sets != 0))
+            packed = [keys[first[i] : first[i + 1]].tobytes() for i in one[chosen]]
+            yield pa.record_batch({"key": sets[chosen], "shingles": pa.array(packed, pa.binary())})
 
-    one = named.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(_common_sets(rows.where("doc_id is not null")), "key")
-    sets = rows.join(one.hint("shuffle_hash"), "doc_id").select("key", "text")
-    sets = sets.mapInArrow(shingles, "key long, shingles binary").dropDuplicates(["key"]).checkpoint()
+    sets = rows.select("text").mapInArrow(shingles, "key long, shingles binary")
+    sets = sets.join(common, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
     rare = _rare_shingles(sets)
     tied = rare.join(rare.groupBy("shingle").agg(F.min("key").alias("b")), "shingle").select(F.col("key").alias("a"), "b")
     found = connected_components(_cluster_links(sets, connected_components(tied)))
