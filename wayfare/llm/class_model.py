@@ -150,6 +150,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     label[often] = np.arange(len(pairs)) % classes
     member = np.eye(classes, dtype=np.int64)[label]
     table = member.T @ pairs @ member
+    starts, ends = table.sum(axis=1), table.sum(axis=0)
     for _ in range(EXCHANGES):
         moved = False
         for unit in often:
@@ -167,12 +168,15 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
             diagonal = table.diagonal()
             better -= gain(diagonal + after) + gain(diagonal + before) - gain(diagonal)
             better += gain(diagonal + after + before + own)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
-            better -= gain(rows + after.sum() + own) - gain(rows) + gain(columns + before.sum() + own) - gain(columns)
+            for totals, count in ((starts, pairs[unit].sum()), (ends, pairs[:, unit].sum())):
+                totals[old] -= count
+                better -= gain(totals + count) - gain(totals)
             new = int(better.argmax()) if better.max() > better[old] + 1e-6 else old
             table[new] += after
             table[:, new] += before
             table[new, new] += own
+            starts[new] += pairs[unit].sum()
+            ends[new] += pairs[:, unit].sum()
             label[unit], moved = new, moved or new != old
         if not moved:
             break
