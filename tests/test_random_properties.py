@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wayfare.functions.text import PUNCTUATION, STOP_WORDS
 from wayfare.plans.word_counts import word_counts
