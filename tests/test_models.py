@@ -143,11 +143,8 @@ def test_tip_classifier_is_no_worse_than_the_majority_guess(spark, small_dir):
     assert 0.0 <= row["tipped_share"] <= 1.0
 
 
-def test_segments_cover_all_plausible_trips(spark, small_dir):
-    n = duck_views(small_dir).execute(
-        "SELECT COUNT(*) FROM (SELECT trip_distance, total_amount, "
-        "date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60 AS d FROM trips) "
-        "WHERE trip_distance > 0 AND trip_distance <= 100 AND d > 0 AND d <= 180 AND total_amount > 0").fetchall()[0][0]
+def test_segments_cover_all_trips(spark, small_dir):
+    n = spark.read.parquet(f"{small_dir}/trips.parquet").count()
     rows = tm.trip_segments_clustering(spark, small_dir).collect()
     assert sum(r["trips"] for r in rows) == n
     assert sum(r["share"] for r in rows) == pytest.approx(1.0)
@@ -155,11 +152,11 @@ def test_segments_cover_all_plausible_trips(spark, small_dir):
     assert distances == sorted(distances)
 
 
-def test_pagerank_without_squaring_is_also_exact(spark):
-    # Made-up edges; with no squaring allowed the ranks come from plain iteration.
+def test_pagerank_with_longer_steps_is_also_exact(spark):
+    # Made-up edges; no node leads to node 5, and node 4 leads nowhere.
     edges = [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 4, 1.0), (5, 1, 1.0)]
     df = spark.createDataFrame(edges, "src int, dst int, weight double")
-    got = {r["node"]: r["rank"] for r in pagerank(df, max_square_products=0, check_every=10).collect()}
+    got = {r["node"]: r["rank"] for r in pagerank(df, check_every=10).collect()}
     want = dense_pagerank(edges)
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-9)

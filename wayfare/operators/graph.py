@@ -4,30 +4,19 @@ With damping ``d`` and ``N`` nodes, the ranks satisfy
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) * p(u, v) + dangling / N)
 
-where ``p(u, v)`` is the share of u's out-weight going to v and
-``dangling`` is the total rank of nodes without out-edges. The dangling and
-teleport terms are the same for every node, so ``rank`` is proportional to
+where ``p(u, v)`` is the share of u's out-weight going to v and ``dangling`` is
+the total rank of nodes without out-edges. The terms over N are the same for
+every node, so ``rank`` is proportional to the solution of
 
-    x = sum_k A^k b,   A = d * P^T,   b = 1/N
+    x = b + A x,   A = d * P^T,   b = 1/N
 
-and the result is ``x / sum(x)``. Matrices are DataFrames of
-``(src, dst, w)`` entries; applying one to a vector is a join on ``src``
-and an aggregate by ``dst``.
-
-Power iteration needs about log(tol)/log(d) steps (some 150 at d = 0.85),
-each paying Spark's fixed cost per stage. The series is summed faster by
-doubling: with ``A_m = A^m`` and ``c_m = sum_{k<m} A^k b``,
-
-    c_2m = c_m + A_m c_m,   A_2m = A_m A_m,
-
-and after ``s`` doublings ``x = sum_j (A_M)^j c_M`` (M = 2^s) converges
-d^M times faster per step. A squaring is a self-join whose size is
-computed first (sum over nodes of in-degree times out-degree); squaring
-stops when that exceeds ``max_square_products``, so large sparse graphs
-fall back to plain iteration.
+which is iterated: a join of the vector with the edges, and a sum by node.
+At the solution the total of x is 1 more than the total of A x. Scaling x to
+that after every few steps removes the error that would fade slowest (by d a
+step), so well connected graphs need some 20 steps instead of 150.
 
 Lineage is cut with ``checkpoint()`` every ``check_every`` steps, which is
-also when convergence is tested; only that one number reaches the driver.
+also when convergence is tested; only two numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -50,23 +39,6 @@ def _plus_product(base: DataFrame, matrix: DataFrame, vector: DataFrame, partiti
     return base.unionByName(flows).repartition(partitions, "node").groupBy("node").agg(F.sum("v").alias("v"))
 
 
-def _square(matrix: DataFrame) -> DataFrame:
-    a, b = matrix.alias("a"), matrix.alias("b")
-    return (
-        a.join(b, F.col("a.dst") == F.col("b.src"))
-        .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        .agg(F.sum(F.col("a.w") * F.col("b.w")).alias("w"))
-    )
-
-
-def _square_products(matrix: DataFrame) -> int:
-    """Rows the self-join of ``matrix`` would produce."""
-    indeg = matrix.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("i"))
-    outdeg = matrix.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("o"))
-    total = indeg.join(outdeg, "node").agg(F.sum(F.col("i") * F.col("o"))).first()[0]
-    return int(total or 0)
-
-
 def pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -76,8 +48,6 @@ def pagerank(
     tolerance: float = 1e-12,
     max_iterations: int = 1000,
     check_every: int = 5,
-    max_doublings: int = 3,
-    max_square_products: int = 50_000_000,
     nodes_per_partition: int = 200_000,
     node_col: str = "node",
     rank_col: str = "rank",
@@ -86,8 +56,8 @@ def pagerank(
 
     ``edges`` holds (src, dst, weight) rows with positive weights; repeated
     pairs are summed. Nodes are all ids seen at either end. Iterates until
-    the L1 change over the last ``check_every`` steps is below
-    ``tolerance`` or ``max_iterations`` steps were taken.
+    the L1 change over ``check_every`` steps is below ``tolerance``; fails if
+    that takes more than ``max_iterations`` steps.
     """
     work_dir(edges.sparkSession)  # the checkpoint folder must be set before the first cut
     weighted = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(
@@ -99,40 +69,30 @@ def pagerank(
         .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("w"))
         .checkpoint()
     )
-    nodes = (
-        weighted.select(F.col("src").alias("node"))
-        .union(weighted.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint()
+    # What a node passes on of its value: the damping, or nothing without out-edges.
+    passes = matrix.select(F.col("src").alias("node"), F.lit(damping).alias("passed")).union(
+        matrix.select(F.col("dst").alias("node"), F.lit(0.0).alias("passed"))
     )
+    nodes = passes.groupBy("node").agg(F.max("passed").alias("passed")).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias(node_col), F.lit(None).cast("double").alias(rank_col))
-
     # Rank vectors hold one row per node; size their shuffles by that count.
     parts = max(1, -(-n // nodes_per_partition))
-    series = nodes.select("node", F.lit(1.0 / n).alias("v"))  # c_1 = b
-    for _ in range(max_doublings):
-        if _square_products(matrix) > max_square_products:
+    base = nodes.select("node", F.lit(1.0 / n).alias("v"))
+    x = nodes.select("node", F.lit(1.0 / n / (1.0 - damping)).alias("v"))
+    for _ in range(0, max_iterations, check_every):
+        before = x
+        for _ in range(check_every):
+            x = _plus_product(base, matrix, x, parts)
+        x = x.checkpoint()
+        change = F.sum(F.abs(F.col("x.v") - F.col("before.v")))
+        kept = F.sum(F.col("x.v") * (1 - F.col("passed")))
+        delta, kept = x.alias("x").join(before.alias("before"), "node").join(nodes, "node").agg(change, kept).first()
+        if delta < tolerance:
             break
-        series = _plus_product(series, matrix, series, parts).checkpoint()
-        matrix = _square(matrix).checkpoint()
-
-    step = matrix
-    x = last_cut = series
-    for iteration in range(1, max_iterations + 1):
-        x = _plus_product(series, step, x, parts)
-        if iteration % check_every == 0 or iteration == max_iterations:
-            x = x.checkpoint()
-            delta = (
-                x.alias("a").join(last_cut.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.v") - F.col("b.v"))))
-                .first()[0]
-            )
-            last_cut = x
-            if delta is None or delta < tolerance:
-                break
+        x = x.select("node", (F.col("v") / kept).alias("v"))
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} iterations")
-    total = x.agg(F.sum("v")).scalar()
+    total = x.agg(F.sum("v")).first()[0]
     return x.select(F.col("node").alias(node_col), (F.col("v") / total).alias(rank_col))

@@ -7,9 +7,8 @@ predictor, the classifier and the segmentation use Spark ML estimators,
 which train on distributed partial statistics; each returns an evaluation
 on held-out trips so its quality can be tracked from run to run.
 
-Every row is used: ``randomSplit`` with a fixed seed sends about 80 % of
-the rows to training and the rest to evaluation (Spark sorts each input
-partition before sampling, so a recomputed partition splits the same way).
+Every row is used: a hash of the row sends about 80 % to training and the rest
+to evaluation, so repeats of a row stay on one side and reruns split alike.
 """
 
 from __future__ import annotations
@@ -32,14 +31,13 @@ from wayfare.plans import inputs
 from wayfare.plans.borough_reports import BOROUGH
 from wayfare.workspace import work_dir
 
-HOLDOUT_SHARE = 0.2
-SPLIT_SEED = 20240101
+HOLDOUT_PERCENT = 20
 
 
-def train_test(df: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """All rows of ``df`` split at random into training and evaluation sets."""
-    train, test = df.randomSplit([1.0 - share, share], seed)
-    return train, test
+def train_test(df: DataFrame, percent: int = HOLDOUT_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """All rows of ``df`` split by their hash into training and evaluation sets."""
+    held_out = F.pmod(F.xxhash64(*df.columns), F.lit(100)) < percent
+    return df.where(~held_out), df.where(held_out)
 
 
 def tip_linear_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,45 +86,38 @@ def zone_route_rank(spark: SparkSession, source_dir: str, damping: float = 0.85)
     return ranks.select(F.col("zone_id").cast("int").alias("zone_id"), "rank").orderBy(F.desc("rank"), "zone_id")
 
 
-def _plausible_with_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = duration_minutes()
-    return (
-        inputs.trips(spark, source_dir)
-        .select(
-            "PULocationID",
-            "DOLocationID",
-            "trip_distance",
-            "total_amount",
-            "tip_amount",
-            "payment_type",
-            "passenger_count",
-            F.hour(PICKUP).alias("pickup_hour"),
-            F.dayofweek(PICKUP).alias("day_of_week"),
-            d.alias("minutes"),
-        )
-        .where(
-            (F.col("trip_distance") > 0)
-            & (F.col("trip_distance") <= 100)
-            & (F.col("minutes") > 0)
-            & (F.col("minutes") <= 180)
-        )
-    )
+def _log_scaled(value: str):
+    """Log scale that keeps the sign; a missing value counts as zero."""
+    known = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    return F.signum(known) * F.log1p(F.abs(known))
 
 
 def trip_duration_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict trip minutes from zones, hour, weekday and distance.
 
-    A linear model over one-hot zones, hour and weekday plus distance,
-    trained on about 80 % of plausible trips (0-100 miles, 0-3 hours).
-    Returns one row of held-out metrics: rows, RMSE, MAE, R^2, and the
-    RMSE of always predicting the training mean.
+    A linear model over one-hot zones, hour and weekday, distance and its
+    logarithm, fitted on 80 % of the trips with a duration from 0 to 3 hours and
+    a distance up to 100 miles; meter faults would bend the fit. Returns one row
+    of metrics over all such trips held out: rows, RMSE, MAE, R^2, and the RMSE
+    of always predicting the training mean. ``other_mae`` is the error over the
+    held-out trips outside these ranges.
     """
-    train, test = train_test(_plausible_with_features(spark, source_dir))
+    trips = inputs.trips(spark, source_dir).select(
+        "PULocationID",
+        "DOLocationID",
+        "trip_distance",
+        F.hour(PICKUP).alias("pickup_hour"),
+        F.dayofweek(PICKUP).alias("day_of_week"),
+        duration_minutes().alias("minutes"),
+    ).where("minutes is not null")
+    usual = F.col("trip_distance").between(0, 100) & F.col("minutes").between(0, 180)
+    train, test = train_test(trips.withColumns({"l_distance": _log_scaled("trip_distance"), "usual": usual}))
+    train = train.where("usual")
     cats = ["PULocationID", "DOLocationID", "pickup_hour", "day_of_week"]
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(inputCols=cats, outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"),
-            VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["trip_distance"], outputCol="features"),
+            VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["trip_distance", "l_distance"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="minutes", solver="normal", regParam=1e-3),
         ]
     )
@@ -134,9 +125,10 @@ def trip_duration_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     model = pipeline.fit(train)
     train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("minutes").alias("mean")).first()
     scored = model.transform(test)
-    err = F.col("prediction") - F.col("minutes")
-    base_err = F.lit(train_stats["mean"]) - F.col("minutes")
     train.unpersist()
+    err = F.when(F.col("usual"), F.col("prediction") - F.col("minutes"))
+    base_err = F.when(F.col("usual"), F.lit(train_stats["mean"]) - F.col("minutes"))
+    other_err = F.when(~F.col("usual"), F.abs(F.col("prediction") - F.col("minutes")))
     return scored.agg(
         F.lit("linear_onehot").alias("model"),
         F.lit(train_stats["n"]).cast("long").alias("train_rows"),
@@ -145,6 +137,7 @@ def trip_duration_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         (F.lit(1.0) - F.sum(err * err) / F.sum(base_err * base_err)).alias("r2"),
         F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse"),
+        F.avg(other_err).alias("other_mae"),
     )
 
 
@@ -153,20 +146,19 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Logistic regression on distance, party size, one-hot pickup hour and
     pickup borough (unknown boroughs get their own level), trained on about
-    80 % of card trips with a known party size. Returns one row of held-out
+    80 % of card trips; an unknown party size is a feature of its own. Returns one row of held-out
     metrics: area under the ROC curve, accuracy at 0.5, the accuracy of
     always predicting the majority class, and the share of tipped trips
     (when nearly every card trip is tipped, the features carry little
     signal and the AUC stays near 0.5).
     """
-    trips = inputs.trips(spark, source_dir).where(
-        (F.col("payment_type") == 1) & F.col("passenger_count").isNotNull() & F.col("tpep_pickup_datetime").isNotNull()
-    )
+    trips = inputs.trips(spark, source_dir).where("payment_type = 1")
     trips = lookup(trips, inputs.zones(spark, source_dir), "LocationID", {"pickup": "PULocationID"}, BOROUGH)
     rows = trips.select(
         F.col("trip_distance").cast("double").alias("trip_distance"),
-        F.col("passenger_count").cast("double").alias("passenger_count"),
-        F.hour(PICKUP).alias("pickup_hour"),
+        F.coalesce(F.col("passenger_count").cast("double"), F.lit(0.0)).alias("passenger_count"),
+        F.col("passenger_count").isNull().cast("double").alias("party_unknown"),
+        F.coalesce(F.hour(PICKUP), F.lit(24)).alias("pickup_hour"),
         F.coalesce("pickup_borough", F.lit("(none)")).alias("pickup_borough"),
         (F.col("tip_amount") > 0).cast("double").alias("label"),
         F.col("PULocationID"),
@@ -182,7 +174,7 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
                 inputCols=["pickup_hour", "borough_idx"], outputCols=["hour_vec", "borough_vec"], handleInvalid="keep"
             ),
             VectorAssembler(
-                inputCols=["trip_distance", "passenger_count", "hour_vec", "borough_vec"], outputCol="features"
+                inputCols=["trip_distance", "passenger_count", "party_unknown", "hour_vec", "borough_vec"], outputCol="features"
             ),
             # Features are standardised inside the fit (standardization=True).
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
@@ -192,7 +184,7 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     model = pipeline.fit(train)
     train_rate = train.agg(F.avg("label")).first()[0] or 0.0
     train.unpersist()
-    scored = model.transform(test)
+    scored = model.transform(test).select("label", "prediction", "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     majority = 1.0 if train_rate >= 0.5 else 0.0
     return scored.agg(
@@ -206,21 +198,21 @@ def tip_given_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_segments_clustering(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Segment plausible trips by distance, duration and total amount.
+    """Segment all trips by distance, duration and total amount.
 
     k-means on standardised log-scaled features (k-means|| start), fitted on
-    every plausible trip with a positive total. Returns one row per segment,
+    every trip, meter faults and refunds included. Returns one row per segment,
     numbered by ascending mean distance, with its size, share and means.
     """
     work_dir(spark)
-    trips = _plausible_with_features(spark, source_dir).where(F.col("total_amount") > 0)
+    trips = inputs.trips(spark, source_dir).withColumn("minutes", duration_minutes())
     feats = trips.select(
         "trip_distance",
         "minutes",
         "total_amount",
-        F.log1p("trip_distance").alias("l_distance"),
-        F.log1p("minutes").alias("l_minutes"),
-        F.log1p("total_amount").alias("l_total"),
+        _log_scaled("trip_distance").alias("l_distance"),
+        _log_scaled("minutes").alias("l_minutes"),
+        _log_scaled("total_amount").alias("l_total"),
     )
     pipeline = Pipeline(
         stages=[
