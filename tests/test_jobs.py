@@ -36,13 +36,11 @@ def test_prepared_ids_survive_repartitioning(spark, small_dir):
 
 def test_zone_lookup_from_csv_with_declared_types(spark, small_dir, scratch):
     zones = spark.read.parquet(f"{small_dir}/zones.parquet")
-    zones.write.option("header", True).csv(f"{scratch}/zones_csv")
+    zones.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{scratch}/zones_csv")
     csv_file = next(f for f in os.listdir(f"{scratch}/zones_csv") if f.endswith(".csv"))
     out = trip_jobs.load_zone_lookup(spark, small_dir, output=f"{scratch}/pub", path=f"{scratch}/zones_csv/{csv_file}")
     assert out.schema == ZONES_SCHEMA or [f.dataType for f in out.schema] == [f.dataType for f in ZONES_SCHEMA]
-    # CSV cannot tell an empty string from null; compare the parsed rows.
-    assert out.count() == zones.count()
-    assert sorted(r[0] for r in out.select("LocationID").collect()) == sorted(r[0] for r in zones.select("LocationID").collect())
+    assert same_rows(rows_of(out), rows_of(zones))
 
 
 def test_zone_lookup_rejects_repeated_key_and_publishes_nothing(spark, scratch):
@@ -86,8 +84,8 @@ def test_combining_fails_on_lossy_conversion(spark, scratch):
 
 def test_validation_splits_every_row(spark, odd_dir, scratch):
     quarantine = trip_jobs.validate_trips(spark, odd_dir, output=scratch)
-    cols = spark.read.parquet(f"{odd_dir}/trips.parquet").columns
-    clean = trip_jobs.read_clean(spark, scratch, cols)
+    clean = trip_jobs.read_clean(spark, scratch)
+    assert clean.columns == spark.read.parquet(f"{odd_dir}/trips.parquet").columns
     total = spark.read.parquet(f"{odd_dir}/trips.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert quarantine.where(F.size("reasons") == 0).count() == 0
@@ -95,6 +93,15 @@ def test_validation_splits_every_row(spark, odd_dir, scratch):
     assert same_rows(rows_of(clean.unionByName(quarantine.drop("reasons"))), rows_of(raw))
 
 
+def test_validation_that_loses_rows_publishes_nothing(spark, small_dir, scratch, monkeypatch):
+    # A made-up fault: the split forgets the trips of one vendor.
+    split = trip_jobs.validate
+    monkeypatch.setattr(trip_jobs, "validate", lambda trips: split(trips).where("VendorID <> 1"))
+    with pytest.raises(RuntimeError, match="add up"):
+        trip_jobs.validate_trips(spark, small_dir, output=f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_row_ids_are_unique_over_many_files(spark, scratch):
     from wayfare.operators import ids
 

@@ -32,3 +32,8 @@ def book_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def person_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "person_ages")
+
+
+def stop_words_fr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stop list for French text, one word per row."""
+    return read_table(spark, source_dir, "stop_words_fr")

@@ -139,30 +139,39 @@ def validate(trips: DataFrame) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Split trips into clean rows and a quarantine with reasons.
+    """Split trips into a clean table and a quarantine with reasons.
 
-    One pass publishes both tables as partitions of a new version of
-    ``output``: ``status=clean`` and ``status=quarantine``. Returns the
-    quarantine. Fails if the two row counts do not add up to the input's.
+    Publishes ``<output>/clean``, with the trips' own columns, and
+    ``<output>/quarantine``; returns the quarantine. Fails before anything is
+    written if the rows of both do not add up to the input's.
     """
     trips = inputs.trips(spark, source_dir)
     target = output or table_path(spark, "validated_trips")
-    written = publish_and_read(validate(trips), target, ["status"])
-    counts = written.groupBy("status").count().collect()
-    by_status = {r["status"]: r["count"] for r in counts}
-    expected = trips.count()
-    if sum(by_status.values()) != expected:
-        raise RuntimeError(f"validated rows {by_status} do not add up to {expected} input rows")
-    return written.where(F.col("status") == "quarantine").select(*trips.columns, "reasons")
+    checked = validate(trips)
+    clean = checked.where(F.col("status") == "clean").select(*trips.columns)
+    quarantine = checked.where(F.col("status") == "quarantine").select(*trips.columns, "reasons")
+    split, expected = clean.count() + quarantine.count(), trips.count()
+    if split != expected:
+        raise RuntimeError(f"{split} validated rows do not add up to {expected} input rows")
+    publish_and_read(clean, f"{target}/clean")
+    return publish_and_read(quarantine, f"{target}/quarantine")
 
 
-def read_clean(spark: SparkSession, validated: str, columns) -> DataFrame:
-    """The clean trips of the newest validated table at ``validated``."""
-    table = read_latest_version(spark, validated)
-    return table.where(F.col("status") == "clean").select(*columns)
+def read_clean(spark: SparkSession, validated: str) -> DataFrame:
+    """The newest clean trips published below ``validated``."""
+    return read_latest_version(spark, f"{validated}/clean")
 
 
-def read_quarantine(spark: SparkSession, validated: str, columns) -> DataFrame:
-    """The quarantined trips, with reasons, of the newest validated table."""
-    table = read_latest_version(spark, validated)
-    return table.where(F.col("status") == "quarantine").select(*columns, "reasons")
+def read_quarantine(spark: SparkSession, validated: str) -> DataFrame:
+    """The newest quarantined trips, with reasons, published below ``validated``."""
+    return read_latest_version(spark, f"{validated}/quarantine")
+
+
+def deduplicate_trips(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write every distinct trip once, with the number of its ``copies``."""
+    trips = inputs.trips(spark, source_dir)
+    distinct = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return publish_and_read(distinct, output or table_path(spark, "distinct_trips"))
+
+
+DEDUPLICATE_TRIPS_SQL = "SELECT *, COUNT(*) AS copies FROM trips GROUP BY ALL"

@@ -26,6 +26,8 @@ from wayfare.functions.text import (
 )
 from wayfare.operators.ranking import top_k_per_group
 from wayfare.plans import inputs
+from wayfare.storage import publish_and_read
+from wayfare.workspace import table_path
 
 STAGES = ("raw", "lower", "no_stopwords", "clean")
 
@@ -139,6 +141,59 @@ def words_compare_editions(spark: SparkSession, source_dir: str, first: str = "e
     )
 
 
+def words_top_by_edition(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each work's English and French editions, side by side.
+
+    Each language has its own stop list; empty and punctuation tokens go from both.
+    """
+    books = inputs.books(spark, source_dir).where(F.col("lang").isin("en", "fr"))
+    works = books.groupBy("work_id").agg(F.count_distinct("lang").alias("langs")).where("langs = 2")
+    editions = books.join(works, "work_id", "left_semi").select("book_id", "work_id", "lang")
+    lines = inputs.book_lines(spark, source_dir).join(editions, "book_id")
+    word = F.col("word")
+    words = tokens(lines, "lower", keep=("work_id", "lang")).where(
+        kept_after_cleaning(word, words=()) & ((F.col("lang") == "fr") | ~word.isin(list(STOP_WORDS)))
+    )
+    french_stops = inputs.stop_words_fr(spark, source_dir).select("word", F.lit("fr").alias("lang"))
+    counts = words.groupBy("work_id", "lang", "word").count().join(french_stops, ["lang", "word"], "left_anti")
+    ranked = top_k_per_group(counts, ["work_id", "lang"], [F.desc("count"), F.asc("word")], k)
+    sides = [
+        F.max(F.when(F.col("lang") == lang, F.col(name))).alias(f"{lang}_{name}")
+        for lang in ("en", "fr")
+        for name in ("word", "count")
+    ]
+    return ranked.groupBy("work_id", "rank").agg(*sides)
+
+
+def word_index(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write, for every cleaned word and book, how often and on which lines it stands."""
+    found = tokens(inputs.book_lines(spark, source_dir), "clean", keep=("book_id", "line_no"))
+    by_line = found.groupBy("word", "book_id", "line_no").count()
+    index = by_line.groupBy("word", "book_id").agg(
+        F.sum("count").alias("count"), F.array_sort(F.collect_list("line_no")).alias("lines")
+    )
+    return publish_and_read(index, output or table_path(spark, "word_index"))
+
+
+def words_distinctive_by_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each word of a book: count * ln(books of the language / those with the word).
+
+    Books without a known language count as one language of their own.
+    """
+    lang = F.col("lang")
+    books = inputs.books(spark, source_dir).select("book_id", "lang")
+    language = [lang.isNotNull().alias("known"), F.coalesce(lang, F.lit("")).alias("lang")]
+    words = words_per_book(spark, source_dir).join(books, "book_id", "left").select("book_id", "word", "count", *language)
+    shared = words.groupBy("known", "lang", "word").agg(F.count("*").alias("books_with_word"))
+    sizes = words.groupBy("known", "lang").agg(F.count_distinct("book_id").alias("books"))
+    score = F.col("count") * F.log(F.col("books") / F.col("books_with_word"))
+    return (
+        words.join(shared, ["known", "lang", "word"])
+        .join(sizes, ["known", "lang"])
+        .select("book_id", "word", "count", "books_with_word", score.alias("score"))
+    )
+
+
 def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of the cleaned vocabulary size (no shuffle of words)."""
     return tokens(_lines(spark, source_dir), "clean").agg(
@@ -191,3 +246,32 @@ SELECT work_id, word, COUNT(*) FILTER (WHERE lang = 'en') AS en_count,
 FROM t WHERE word <> '' GROUP BY 1, 2
 """
 BOOK_LINES_PREVIEW_SQL = "SELECT book_id, line_no, line FROM book_lines ORDER BY book_id, line_no LIMIT 20"
+
+DUCK_CLEAN_LINES = f"""(SELECT * FROM (SELECT book_id, line_no, unnest(string_split({DUCK_LOWER_LINE}, ' ')) AS word FROM book_lines)
+  WHERE word <> '' AND word NOT IN ({DUCK_STOP_LIST}) AND NOT contains({DUCK_PUNCT}, word))"""
+
+WORD_INDEX_SQL = f"""
+SELECT word, book_id, COUNT(*) AS count, list_sort(list(DISTINCT line_no)) AS lines FROM {DUCK_CLEAN_LINES} GROUP BY 1, 2
+"""
+
+WORDS_DISTINCTIVE_BY_BOOK_SQL = f"""
+WITH w AS (SELECT c.*, lang FROM ({WORDS_PER_BOOK_SQL}) c LEFT JOIN books USING (book_id)),
+n AS (SELECT lang, COUNT(DISTINCT book_id) AS books FROM w GROUP BY 1),
+s AS (SELECT *, COUNT(*) OVER (PARTITION BY lang, word) AS books_with_word FROM w)
+SELECT book_id, word, count, books_with_word, count * ln(books / books_with_word) AS score
+FROM s JOIN n ON s.lang IS NOT DISTINCT FROM n.lang
+"""
+
+WORDS_TOP_BY_EDITION_SQL = f"""
+WITH e AS (SELECT book_id, work_id, lang FROM books WHERE lang IN ('en', 'fr')
+           AND work_id IN (SELECT work_id FROM books WHERE lang = 'en')
+           AND work_id IN (SELECT work_id FROM books WHERE lang = 'fr')),
+t AS (SELECT work_id, lang, word, COUNT(*) AS count FROM {DUCK_LOWER_TOKENS} t0 JOIN e USING (book_id)
+      WHERE word <> '' AND NOT contains({DUCK_PUNCT}, word)
+        AND NOT (lang = 'en' AND word IN ({DUCK_STOP_LIST}))
+        AND NOT (lang = 'fr' AND EXISTS (SELECT 1 FROM stop_words_fr s WHERE s.word = t0.word)) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY work_id, lang ORDER BY count DESC, word)::INTEGER AS rank FROM t)
+SELECT work_id, rank, MAX(word) FILTER (lang = 'en') AS en_word, MAX(count) FILTER (lang = 'en') AS en_count,
+       MAX(word) FILTER (lang = 'fr') AS fr_word, MAX(count) FILTER (lang = 'fr') AS fr_count
+FROM r WHERE rank <= 10 GROUP BY ALL
+"""
