@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, same_rows
-from wayfare.plans import trip_jobs, trip_reports as tr, word_counts as wc
+from wayfare.plans import borough_reports as br, trip_jobs, trip_reports as tr, word_counts as wc
 from wayfare.sources.tables import TRIPS_SCHEMA
 from wayfare.streaming import trip_streams as st
 from wayfare.streaming import word_streams as ws
@@ -61,6 +61,21 @@ def test_running_counts_survive_restart(spark, small_dir, scratch):
     assert same_rows(rows_of(got), rows_of(tr.trips_by_hour(spark, small_dir)))
 
 
+def test_reports_go_on_where_they_stopped(spark, small_dir, scratch):
+    trips = spark.read.parquet(f"{small_dir}/trips.parquet")
+    first = F.pmod(F.xxhash64(*trips.columns), F.lit(3)) > 0
+    source = f"{scratch}/source"
+    spark.read.parquet(f"{small_dir}/zones.parquet").write.parquet(f"{source}/zones.parquet")
+    trips.where(first).write.parquet(f"{source}/trips.parquet")
+    st.stream_trips_by_hour(spark, source, f"{scratch}/hours")
+    st.stream_pickups_by_borough(spark, source, f"{scratch}/boroughs")
+    trips.where(~first).write.mode("append").parquet(f"{source}/trips.parquet")
+    hours = st.stream_trips_by_hour(spark, source, f"{scratch}/hours")
+    boroughs = st.stream_pickups_by_borough(spark, source, f"{scratch}/boroughs")
+    assert same_rows(rows_of(hours), rows_of(tr.trips_by_hour(spark, small_dir)))
+    assert same_rows(rows_of(boroughs), rows_of(br.trips_pickups_by_borough(spark, small_dir)))
+
+
 def test_watermark_drops_rows_later_than_allowed(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
 
@@ -96,8 +111,6 @@ def test_hourly_counts_and_misdated_rows_add_up_to_the_input(spark, small_dir, s
 
 
 def test_stream_lookups_equal_batch_reports(spark, odd_dir):
-    from wayfare.plans import borough_reports as br
-
     assert same_rows(
         rows_of(st.stream_pickups_by_borough(spark, odd_dir)), rows_of(br.trips_pickups_by_borough(spark, odd_dir))
     )
@@ -154,4 +167,4 @@ def test_streams_over_empty_tables(spark, scratch):
     assert st.stream_trips_by_hour(spark, scratch).count() == 0
     assert st.stream_trip_ingest(spark, scratch).count() == 0
     assert ws.stream_word_counts(spark, scratch).count() == 0
-    assert rows_of(st.stream_invalid_counts(spark, scratch)) in ([(0, 0, 0)], [])
+    assert rows_of(st.stream_invalid_counts(spark, scratch)) == [(0, 0, 0)]

@@ -4,8 +4,10 @@ Each job reads Parquet files as they arrive with a declared schema, keeps
 its progress in a checkpoint folder, and writes through an idempotent sink,
 so a stop and restart neither loses nor repeats rows. The ``stream_*``
 functions run a job over everything currently in ``source_dir`` and return
-the final result table; the lower-level functions take explicit landing,
-output and checkpoint paths for long-running use.
+the final result table. Given a ``progress`` folder, they keep checkpoint and
+counts there, and a later call goes on with the files that arrived since. The
+lower-level functions take explicit landing, output and checkpoint paths for
+long-running use.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from wayfare.functions.time import PICKUP, with_time_features
 from wayfare.operators.ids import compose_id
 from wayfare.plans import inputs
 from wayfare.plans.trip_reports import invalid_rules
+from wayfare.plans.trip_routes import next_month
 from wayfare.sources.tables import TRIPS_SCHEMA
 from wayfare.storage import read_batches, write_batch_attempt
 from wayfare.streaming.sinks import BATCH_COLUMN, file_stream, read_latest, start, table_stream_source, update_log
@@ -117,27 +120,27 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, INGESTED_SCHEMA).drop(BATCH_COLUMN)
 
 
-def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_trip_ingest(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Ingest the trips table as a stream and return the prepared rows."""
-    run = run_path(spark, "trip_ingest")
+    run = progress or run_path(spark, "trip_ingest")
     landing, glob = table_stream_source(spark, source_dir, "trips")
     ingest_trips(spark, landing, f"{run}/table", f"{run}/checkpoint", file_glob=glob)
     return read_ingested(spark, f"{run}/table")
 
 
-def _running(spark: SparkSession, aggregated: DataFrame, name: str, keys, values) -> DataFrame:
-    run = run_path(spark, name)
+def _running(spark: SparkSession, aggregated: DataFrame, progress: str | None, name: str, keys, values) -> DataFrame:
+    run = progress or run_path(spark, name)
     update_log(aggregated, f"{run}/log", f"{run}/checkpoint")
     return read_latest(spark, f"{run}/log", keys, values, aggregated.schema)
 
 
-def stream_trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_trips_by_hour(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Running trip counts per pickup hour."""
     counts = _table_stream(spark, source_dir).groupBy(F.hour(PICKUP).alias("pickup_hour")).count()
-    return _running(spark, counts, "trips_by_hour", ["pickup_hour"], ["count"]).orderBy(F.asc_nulls_first("pickup_hour"))
+    return _running(spark, counts, progress, "trips_by_hour", ["pickup_hour"], ["count"]).orderBy(F.asc_nulls_first("pickup_hour"))
 
 
-def stream_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_pickups_by_borough(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Running trip counts per pickup borough (stream-static lookup join)."""
     zones = inputs.zones(spark, source_dir).select(
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
@@ -145,21 +148,21 @@ def stream_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame
     trips = _table_stream(spark, source_dir)
     joined = trips.join(zones, trips["PULocationID"] == zones["__zone"], "left")
     counts = joined.groupBy("pickup_borough").count()
-    return _running(spark, counts, "pickups_by_borough", ["pickup_borough"], ["count"]).orderBy(
+    return _running(spark, counts, progress, "pickups_by_borough", ["pickup_borough"], ["count"]).orderBy(
         F.desc("count"), F.asc_nulls_last("pickup_borough")
     )
 
 
-def stream_invalid_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_invalid_counts(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Running counts of zero-passenger, zero-distance and negative-fare trips."""
     rules = invalid_rules()
     counts = _table_stream(spark, source_dir).agg(*[F.count_if(p).alias(n) for n, p in rules])
     names = [n for n, _ in rules]
-    latest = _running(spark, counts, "invalid_counts", [], names)
+    latest = _running(spark, counts, progress, "invalid_counts", [], names)
     return latest.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
-def stream_daily_borough_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_borough_windows(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Trips per pickup borough in daily event-time windows; nothing dropped as late."""
     zones = inputs.zones(spark, source_dir).select(
         F.col("LocationID").alias("__zone"), F.col("Borough").alias("pickup_borough")
@@ -170,7 +173,7 @@ def stream_daily_borough_windows(spark: SparkSession, source_dir: str) -> DataFr
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_borough", "count"
     )
     latest = _running(
-        spark, counts, "daily_borough_windows", ["window_start", "pickup_borough"], ["window_end", "count"]
+        spark, counts, progress, "daily_borough_windows", ["window_start", "pickup_borough"], ["window_end", "count"]
     )
     return latest.select("window_start", "window_end", "pickup_borough", "count").orderBy(
         "window_start", F.asc_nulls_last("pickup_borough")
@@ -236,17 +239,15 @@ def misdated_pickups(
     return start(writer, checkpoint, None, every)
 
 
-def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_zone_watermark(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
     """Hourly pickup counts per zone under a one-hour watermark.
 
     Pickups after the month that most trips fall in are kept in a table of their own
     next to the result (``misdated``) rather than in any window.
     """
-    run = run_path(spark, "hourly_zone_watermark")
+    run = progress or run_path(spark, "hourly_zone_watermark")
     landing, glob = table_stream_source(spark, source_dir, "trips")
-    months = inputs.trips(spark, source_dir).groupBy(F.trunc(F.to_date(PICKUP), "month").alias("month")).count()
-    main = months.where("month is not null").orderBy(F.desc("count"), "month").first()
-    after = (main["month"] + dt.timedelta(days=32)).replace(day=1) if main else dt.date.max
+    after = next_month(inputs.trips(spark, source_dir)) or dt.date.max
     before = dt.datetime.combine(after, dt.time())
     hourly_zone_counts(spark, landing, f"{run}/log", f"{run}/checkpoint", before, glob)
     misdated_pickups(spark, landing, f"{run}/misdated", f"{run}/misdated_checkpoint", before, glob)

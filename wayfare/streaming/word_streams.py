@@ -31,9 +31,12 @@ def running_word_counts(
     return update_log(counts, log, checkpoint, every=every)
 
 
-def stream_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned word counts after streaming the whole book_lines table."""
-    run = run_path(spark, "word_counts")
+def stream_word_counts(spark: SparkSession, source_dir: str, progress: str | None = None) -> DataFrame:
+    """Cleaned word counts after streaming the whole book_lines table.
+
+    With a ``progress`` folder, a later call adds the lines that arrived since.
+    """
+    run = progress or run_path(spark, "word_counts")
     landing, glob = table_stream_source(spark, source_dir, "book_lines")
     running_word_counts(spark, landing, f"{run}/log", f"{run}/checkpoint", file_glob=glob)
     schema = StructType([StructField("word", StringType()), StructField("count", LongType(), False)])
