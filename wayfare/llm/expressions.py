@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Stands around matches while places are counted; in texts it is read as another control character.
@@ -53,3 +53,14 @@ def written(spans: Column) -> Column:
 def overlaps_none(span: Column, others: Column) -> Column:
     """True if ``span`` shares no character with any of ``others``."""
     return ~F.exists(others, lambda o: (span["start"] < o["end"]) & (o["start"] < span["end"]))
+
+
+def sample_of(documents: DataFrame, condition: Column, number: int) -> DataFrame:
+    """Documents that meet ``condition``, with the first ``number`` ids in the order of a hash.
+
+    Only ids are sorted and broadcast; texts stay where they are read. Documents
+    without an id are passed over, and those that share a chosen id all come.
+    """
+    ids = documents.where(condition & F.col("doc_id").isNotNull()).select("doc_id")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(number)
+    return documents.join(F.broadcast(chosen), "doc_id", "left_semi")

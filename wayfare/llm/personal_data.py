@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none
+from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none, sample_of
 
 KINDS = ("email", "ip", "card", "phone")
 _STRICT = {
@@ -128,8 +128,7 @@ def train(documents: DataFrame) -> PersonalDataModel:
     """
     text = F.col("text")
     any_candidate = "|".join(_CANDIDATE.values())
-    rows = documents.select("doc_id", "text").where(text.rlike(any_candidate))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    rows = sample_of(documents.select("doc_id", "text"), text.rlike(any_candidate), SAMPLE_ROWS)
     rows = rows.withColumn("strict", F.flatten(F.array(*_strict_spans(text))))
     proposed = rows.select(
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False)).alias("held_out"),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none
+from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none, sample_of
 
 _ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
@@ -66,13 +66,12 @@ def train(documents: DataFrame) -> SecretModel:
     letters or more the ordinary strings. Counts start at one half, so with
     nothing to learn from every ratio is zero and no token is reported.
     """
-    order = (F.xxhash64("doc_id"), "doc_id")
-    rows = documents.select("doc_id", "text").where("text is not null")
+    rows = documents.select("doc_id", "text")
     any_format = "|".join((_ASSIGNED, _ACCESS_KEY, _HEX_KEY))
-    secret = rows.where(F.col("text").rlike(any_format)).orderBy(*order).limit(SECRET_SAMPLE_ROWS)
+    secret = sample_of(rows, F.col("text").rlike(any_format), SECRET_SAMPLE_ROWS)
     spans = F.flatten(F.array(*_format_spans(F.col("text")).values()))
     secret = secret.select(F.explode(F.transform(spans, lambda s: F.regexp_extract(s["match"], r"([A-Za-z0-9+/_=.-]+)$", 1))).alias("token"), F.lit(1).alias("kind"))
-    ordinary = rows.orderBy(*order).limit(ORDINARY_SAMPLE_ROWS)
+    ordinary = sample_of(rows, F.col("text").isNotNull(), ORDINARY_SAMPLE_ROWS)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z_]{8,}+(?![0-9])"), F.lit(0))
     ordinary = ordinary.select(F.explode(words).alias("token"), F.lit(0).alias("kind"))
     counted = secret.union(ordinary).select("kind", F.explode(_pairs(F.col("token"))).alias("pair"))
