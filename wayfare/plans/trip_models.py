@@ -7,7 +7,7 @@ predictor, the classifier and the segmentation use Spark ML estimators,
 which train on distributed partial statistics; each returns an evaluation
 on held-out trips so its quality can be tracked from run to run.
 
-Every row is used: a hash of the row sends about 80 % to training and the rest
+A hash of the row sends about 80 % to training and the rest
 to evaluation, so repeats of a row stay on one side and reruns split alike.
 """
 
