@@ -20,8 +20,8 @@ from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none, sam
 _ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
 _HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Tokens that the models judge: long, with a digit and a letter.
-_TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
+#: Tokens that the models judge: long, with a letter. Keys may hold no digit.
+_TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 
 #: Documents that secrets and ordinary words are learnt from, at most, in the order of a hash of doc_id.
 SECRET_SAMPLE_ROWS = 20_000
@@ -63,7 +63,9 @@ def train(documents: DataFrame) -> SecretModel:
     """Learn both character models from ``documents`` (doc_id, text).
 
     Values that the formats find are the labelled secrets, other words of eight
-    letters or more the ordinary strings. Counts start at one half, so with
+    letters or more the ordinary strings, as they stand, joined as in names
+    of classes (WordWord) and in capitals as in names of constants. Pairs with a sign
+    count for neither, since paths and names hold signs as keys do. Counts start at one half, so with
     nothing to learn from every ratio is zero and no token is reported.
     """
     rows = documents.select("doc_id", "text")
@@ -73,7 +75,9 @@ def train(documents: DataFrame) -> SecretModel:
     secret = secret.select(F.explode(F.transform(spans, lambda s: F.regexp_extract(s["match"], r"([A-Za-z0-9+/_=.-]+)$", 1))).alias("token"), F.lit(1).alias("kind"))
     ordinary = sample_of(rows, F.col("text").isNotNull(), ORDINARY_SAMPLE_ROWS)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z_]{8,}+(?![0-9])"), F.lit(0))
-    ordinary = ordinary.select(F.explode(words).alias("token"), F.lit(0).alias("kind"))
+    ordinary = ordinary.select(F.explode(words).alias("word"))
+    forms = F.array("word", F.repeat(F.initcap("word"), 2), F.upper("word"))
+    ordinary = ordinary.select(F.explode(forms).alias("token"), F.lit(0).alias("kind"))
     counted = secret.union(ordinary).select("kind", F.explode(_pairs(F.col("token"))).alias("pair"))
     counts = [[0.5] * _GROUPS**2 for _ in range(2)]
     for kind, pair, number in counted.groupBy("kind", "pair").count().collect():  # _GROUPS ** 2 rows of a kind at most
@@ -82,7 +86,8 @@ def train(documents: DataFrame) -> SecretModel:
     for table in counts:
         after = [sum(table[g * _GROUPS : (g + 1) * _GROUPS]) for g in range(_GROUPS)]
         logs.append([math.log(x / after[k // _GROUPS]) for k, x in enumerate(table)])
-    return SecretModel(tuple(a - b for a, b in zip(logs[1], logs[0])))
+    signs = lambda k: k < _GROUPS or k % _GROUPS == 0
+    return SecretModel(tuple(0.0 if signs(k) else a - b for k, (a, b) in enumerate(zip(logs[1], logs[0]))))
 
 
 def with_secret_spans(documents: DataFrame, model: SecretModel) -> DataFrame:
