@@ -26,6 +26,8 @@ from wayfare.workspace import work_dir
 #: How texts are cut before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROUNDS = 6
+#: Shards that a reader fetches at once.
+READ_SHARDS = 64
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -58,12 +60,21 @@ def tokens_of(texts: pa.Array, encoding: tiktoken.Encoding, end: int) -> np.ndar
 
 
 def write_training_order(
-    documents: DataFrame, ranks_file: str, key: int = 0, length: int = 1024, shard_sequences: int = 256
+    documents: DataFrame,
+    ranks_file: str,
+    key: int = 0,
+    length: int = 1024,
+    shard_sequences: int = 256,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Shards of all texts' tokens in the order that ``key`` selects.
+    """Write shards of all texts' tokens in the order that ``key`` selects.
+
+    The shards go to Parquet files in ``folder``, which must not exist yet (without
+    it, to a new one below the work folder). Each file holds a range of shards in
+    order. Returns the written shards; ``read_sequences`` goes through them.
 
     ``ranks_file`` holds byte-pair ranks; the number after the last marks the end of
-    each text. Returns a row for each shard: shard, first_slot, n_sequences and
+    each text. There is a row for each shard: shard, first_slot, n_sequences and
     ``tokens``, in which slot s starts at byte 2 * length * (s - first_slot) and each
     token is a little-endian 16-bit number (32-bit, and twice the bytes, for larger
     vocabularies). Each task's last sequence is filled up with end marks. Null texts
@@ -93,7 +104,8 @@ def write_training_order(
             yield rows(np.append(rest, np.full(length - len(rest), end, kind)))
 
     # Sequences are stored once, so that numbering them doesn't tokenise the texts again.
-    path = f"{work_dir(spark)}/wayfare/sequences-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    path = f"{work_dir(spark)}/wayfare/sequences-{run}"
     cut_up = documents.select("text").where("text is not null").mapInArrow(cut, "task long, number long, tokens binary")
     cut_up.write.parquet(path)
     sequences = spark.read.schema(cut_up.schema).parquet(path)
@@ -123,4 +135,23 @@ def write_training_order(
 
     placed = sequences.join(starts, "task").select(slot(F.col("before") + F.col("number")).alias("slot"), "tokens")
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences)).repartitionByRange("shard")
-    return placed.groupBy("shard").applyInArrow(join, "shard long, first_slot long, n_sequences long, tokens binary")
+    shards = placed.groupBy("shard").applyInArrow(join, "shard long, first_slot long, n_sequences long, tokens binary")
+    folder = folder or f"{work_dir(spark)}/wayfare/shards-{run}"
+    shards.write.parquet(folder)
+    return spark.read.schema(shards.schema).parquet(folder)
+
+
+def read_sequences(shards: DataFrame, slot: int = 0) -> Iterator[tuple[int, bytes]]:
+    """Each slot from ``slot`` on, in training order, with the bytes of its sequence.
+
+    ``shards`` are written ones. Those before ``slot`` are not fetched, so training
+    that stopped goes on at the slot after its last.
+    """
+    head = shards.where("shard = 0").select("n_sequences").first()
+    number = slot // head["n_sequences"] if head else 0
+    while rows := shards.where(F.col("shard").between(number, number + READ_SHARDS - 1)).orderBy("shard").collect():
+        for row in rows:
+            first, size = row["first_slot"], len(row["tokens"]) // row["n_sequences"]
+            for k in range(max(slot - first, 0), row["n_sequences"]):
+                yield first + k, bytes(row["tokens"][k * size : (k + 1) * size])
+        number += READ_SHARDS
