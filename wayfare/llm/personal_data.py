@@ -2,8 +2,9 @@
 
 Strict formats with their own checks find e-mail and IP addresses, payment cards
 and phone numbers. Looser patterns propose more spans, which may overlap. Boosted
-trees, trained on which candidates the strict formats confirm, score them by
-their format and the words before them. The score from which on a candidate is
+trees score them by their format and the words before them. They learn from
+confirmed spans rewritten in looser forms, and from candidates that fail a check,
+such as a card's check digit. The score from which on a candidate is
 taken is set on candidates the trees have not seen. The trees are applied as
 column expressions.
 """
@@ -85,9 +86,42 @@ def _strict_spans(text: Column) -> list[Column]:
     return [F.filter(find_spans(text, _STRICT[kind]), checks[kind]) for kind in KINDS]
 
 
-def _features(text: Column, span: Column, kind: int) -> Column:
+def _before(text: Column, span: Column) -> Column:
+    return F.substring(text, F.greatest(span["start"] - 15, F.lit(1)), F.least(span["start"], F.lit(16)))
+
+
+def _is_sound(text: Column, span: Column, kind: int) -> Column:
+    """Whether a candidate passes what can be checked of its kind in any form."""
     match = span["match"]
-    before = F.substring(text, F.greatest(span["start"] - 15, F.lit(1)), F.least(span["start"], F.lit(16)))
+    digits = F.regexp_replace(match, "[^0-9]", "")
+    if KINDS[kind] == "email":
+        return match.rlike(r"(@|[(\[]at[)\]]).*(\.|[(\[]dot[)\]])")
+    if KINDS[kind] == "ip":
+        return match.rlike(r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])([^0-9]+|$)){4}$")
+    if KINDS[kind] == "card":
+        return _luhn(digits)
+    # Digits inside a word or a longer number are no phone number.
+    inside = _before(text, span).rlike("[A-Za-z]$") | F.substring(text, span["end"] + 1, F.lit(4)).rlike(r"^([A-Za-z]|[\x20().-]{0,3}[0-9])")
+    return F.length(digits).between(8, 15) & ~inside
+
+
+def _loose_forms(match: Column, kind: int) -> Column:
+    """Looser ways to write a confirmed span."""
+    if KINDS[kind] == "email":
+        name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+        spelt = F.concat(name, F.lit(" [at] "), F.replace(host, F.lit("."), F.lit(" [dot] ")))
+        return F.array(spelt, F.concat(name, F.lit("(at)"), host))
+    if KINDS[kind] == "ip":
+        return F.array(F.replace(match, F.lit("."), F.lit("[.]")))
+    if KINDS[kind] == "card":
+        fours = F.regexp_replace(F.regexp_replace(match, "[^0-9]", ""), "([0-9]{4})(?=[0-9])", "$1.")
+        return F.array(fours, F.replace(fours, F.lit("."), F.lit("  ")))
+    bare = F.regexp_replace(match, r"^\+", "")
+    return F.array(bare, F.regexp_replace(bare, r"[\x20().-]+", "."))
+
+
+def _features(text: Column, span: Column, kind: int) -> Column:
+    match, before = span["match"], _before(text, span)
     counts = [F.length(F.regexp_replace(match, other, "")) for other in ("[^0-9]", "[^A-Za-z]", r"[^\x20().-]", "[^@+]")]
     cue = before.rlike(_CUES).cast("int")
     return F.transform(F.array(F.lit(kind), F.length(match), *counts, cue), lambda x: x.cast("double"))
@@ -96,10 +130,32 @@ def _features(text: Column, span: Column, kind: int) -> Column:
 def _candidates(text: Column, kind: int) -> Column:
     return F.transform(
         find_spans(text, _CANDIDATE[KINDS[kind]]),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(text, s, kind).alias("features")),
+        lambda s: F.struct(
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            _is_sound(text, s, kind).alias("sound"),
+            _features(text, s, kind).alias("features"),
+        ),
     )
 
 
+def _examples(text: Column, confirmed: Column, kind: int) -> Column:
+    """Labelled features: 1 for ``confirmed`` spans in looser forms, 0 for unsound candidates."""
+
+    def labelled(candidates: Column, label: float) -> Column:
+        return F.transform(candidates, lambda c: F.struct(F.lit(label).alias("label"), c["features"].alias("features")))
+
+    def rewritten(span: Column) -> Column:
+        def found(form: Column) -> Column:
+            whole = lambda x: F.filter(_candidates(x, kind), lambda c: c["sound"] & (c["start"] == F.length(_before(text, span))))
+            return let(F.concat(_before(text, span), form), whole)
+
+        return F.flatten(F.transform(_loose_forms(span["match"], kind), found))
+
+    unsound = F.filter(_candidates(text, kind), lambda c: ~c["sound"] & overlaps_none(c, F.col("strict")))
+    return F.concat(labelled(F.flatten(F.transform(confirmed, rewritten)), 1.0), labelled(unsound, 0.0))
+
+
 def _node(java_node) -> Node:
     if java_node.subtreeDepth() == 0:
         return Node(java_node.prediction())
@@ -123,21 +179,20 @@ def _score(trees: tuple[tuple[float, Node], ...], features: Column) -> Column:
 def train(documents: DataFrame) -> PersonalDataModel:
     """Train trees and threshold on the candidates in ``documents`` (doc_id, text).
 
-    A candidate is right if it lies on a span that the strict formats confirm. If
-    all or none are, or no threshold is precise enough, no candidate is ever taken.
+    Without both confirmed spans and candidates that fail a check, or if no threshold
+    is precise enough, no candidate is ever taken.
     """
     text = F.col("text")
     any_candidate = "|".join(_CANDIDATE.values())
     rows = sample_of(documents.select("doc_id", "text"), text.rlike(any_candidate), SAMPLE_ROWS)
-    rows = rows.withColumn("strict", F.flatten(F.array(*_strict_spans(text))))
+    confirmed = _strict_spans(text)
+    rows = rows.withColumn("strict", F.flatten(F.array(*confirmed)))
     proposed = rows.select(
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False)).alias("held_out"),
-        "strict",
-        F.explode(F.flatten(F.array(*(_candidates(text, k) for k in range(len(KINDS)))))).alias("span"),
+        F.explode(F.flatten(F.array(*(_examples(text, spans, k) for k, spans in enumerate(confirmed))))).alias("example"),
     )
-    right = (~overlaps_none(F.col("span"), F.col("strict"))).cast("double")
-    columns = [F.get("span.features", F.lit(k)).alias(f"f{k}") for k in range(7)]
-    labelled = proposed.select("held_out", right.alias("label"), "span.features", *columns).persist()
+    columns = [F.get("example.features", F.lit(k)).alias(f"f{k}") for k in range(7)]
+    labelled = proposed.select("held_out", "example.label", "example.features", *columns).persist()
     try:
         fitted = labelled.where("not held_out")
         if fitted.select("label").distinct().count() < 2:
@@ -162,7 +217,7 @@ def _with_likely(text: Column, model: PersonalDataModel, kind: int, known: Colum
     """``known`` and the likely candidates of one kind that touch no other span."""
 
     def likely(span: Column) -> Column:
-        free = overlaps_none(span, F.col("strict_spans")) & overlaps_none(span, known)
+        free = span["sound"] & overlaps_none(span, F.col("strict_spans")) & overlaps_none(span, known)
         return free & (F.round(_score(model.trees, span["features"]), 6) >= model.threshold)
 
     return F.concat(known, of_kind(F.filter(_candidates(text, kind), likely), kind, KINDS[kind]))
