@@ -3,9 +3,11 @@
 Each rule compares one measure of a text with a cutoff. Texts labelled good show
 how many of them a cutoff would reject. A cutoff may be used in a language only if
 the exact binomial (Clopper-Pearson) upper bound on that share stays below
-``MAX_REJECTED``; the bound's confidence is divided among all rules, cutoffs and
-languages tried (Bonferroni), so that all chosen cutoffs hold together. Everything
-runs as column expressions.
+``MAX_REJECTED``. Languages with few labels, and texts of unknown language, are pooled
+and share rules. The bound's confidence is divided among measures and languages
+(Bonferroni); a measure's cutoffs are tried from loose to strict until one is not
+safe, which needs no further division. So all chosen cutoffs hold together.
+Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -129,31 +131,49 @@ def upper_bound(rejected: int, total: int, risk: float) -> float:
     return high
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[str, dict[str, float]]:
+def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[str | None, dict[str, float]]:
     """For each language, the lowest safe cutoff of each measure that has one.
 
     ``measured`` has doc_id, lang and the measures; ``labels`` has doc_id and quality,
-    1 for good texts. Languages with too few good labels get no cutoffs.
+    1 for good texts. A language has cutoffs of its own if it has enough good labels
+    for a cutoff that rejects none of them to be safe. All others are pooled under None:
+    there the promise holds for the pool as a whole, not for each language in it.
     """
     tried = [(name, cutoff) for name, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").groupBy("lang")
+    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").rollup("lang")
     rejected = [F.count_if(F.col(name) > cutoff).alias(f"r{k}") for k, (name, cutoff) in enumerate(tried)]
     # A language needs many labels for any cutoff to be safe, which bounds the rows.
-    rows = good.agg(F.count("*").alias("total"), *rejected).where(F.col("lang").isNotNull() & (F.col("total") >= 1 / MAX_REJECTED)).collect()
-    chosen: dict[str, dict[str, float]] = {}
-    for row in rows:
-        for k, (name, cutoff) in enumerate(tried):
-            count = row[f"r{k}"]
-            if count <= MAX_REJECTED * row["total"] and name not in chosen.get(row["lang"], {}):
-                if upper_bound(count, row["total"], RISK / (len(tried) * len(rows))) <= MAX_REJECTED:
-                    chosen.setdefault(row["lang"], {})[name] = cutoff
+    counted = good.agg(F.grouping("lang").alias("all"), F.count("*").alias("total"), *rejected)
+    rows = counted.where(f"all = 1 or lang is not null and total >= {1 / MAX_REJECTED}").collect()
+    if not rows:
+        return {}
+    numbers = ["total", *(f"r{k}" for k in range(len(tried)))]
+    pool = {x: sum(row[x] for row in rows if row["all"]) for x in numbers}
+    own = sorted((row for row in rows if not row["all"]), key=lambda row: (-row["total"], row["lang"]))
+    risk = lambda: RISK / (len(CUTOFFS) * (len(own) + 1))
+    while own and upper_bound(0, own[-1]["total"], risk()) > MAX_REJECTED:
+        own.pop()
+    groups = {row["lang"]: {x: row[x] for x in numbers} for row in own}
+    groups[None] = {x: pool[x] - sum(row[x] for row in own) for x in numbers}
+    chosen: dict[str | None, dict[str, float]] = {lang: {} for lang in groups}
+    for lang, group in groups.items():
+        stopped = set()
+        for k, (name, cutoff) in reversed(list(enumerate(tried))):
+            count = group[f"r{k}"]
+            safe = count <= MAX_REJECTED * group["total"] and upper_bound(count, group["total"], risk()) <= MAX_REJECTED
+            if not safe:
+                stopped.add(name)
+            elif name not in stopped:
+                chosen[lang][name] = cutoff
     return chosen
 
 
-def passes(cutoffs: dict[str, dict[str, float]]) -> Column:
-    """True for texts that no rule of their language rejects; other languages have no rules."""
+def passes(cutoffs: dict[str | None, dict[str, float]]) -> Column:
+    """True for texts that no rule of their language rejects; those under None are for all other languages."""
+    own = F.coalesce(F.col("lang").isin([lang for lang in cutoffs if lang is not None]), F.lit(False))
     broken = [
-        (F.col("lang") == lang) & reduce(Column.__or__, [F.col(name) > cutoff for name, cutoff in rules.items()])
+        (~own if lang is None else F.col("lang") == lang)
+        & reduce(Column.__or__, [F.col(name) > cutoff for name, cutoff in rules.items()], F.lit(False))
         for lang, rules in cutoffs.items()
     ]
     return ~F.coalesce(reduce(Column.__or__, broken, F.lit(False)), F.lit(False))
