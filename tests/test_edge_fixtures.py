@@ -139,7 +139,7 @@ def test_validation_reasons_in_rule_order(spark, edge_dir):
             ("over_6_passengers",),
         ]
     )
-    clean = trip_jobs.read_clean(spark, f"{edge_dir}/validated", TRIPS_SCHEMA.fieldNames())
+    clean = trip_jobs.read_clean(spark, f"{edge_dir}/validated")
     assert clean.count() + quarantine.count() == len(EDGE_TRIPS)
 
 

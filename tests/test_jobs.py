@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, same_rows
 from wayfare.plans import trip_jobs
-from wayfare.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA
+from wayfare.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA, read_csv, write_csv
 from wayfare.storage import latest_version, read_latest_version
 
 
@@ -123,10 +123,21 @@ def test_jobs_publish_empty_tables(spark, scratch):
 
 
 def test_csv_lookup_keeps_every_value(spark, scratch):
-    from wayfare.sources.tables import read_csv
-
-    rows = [(1, 'The "Old" Town, East', " x ", "Core"), (2, "", "Harbour", None), (3, "a,b", "é", "Outer")]
-    frame = spark.createDataFrame(rows, ZONES_SCHEMA)
-    options = {"header": True, "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    frame.coalesce(1).write.options(**options).csv(f"{scratch}/zones")
-    assert sorted(rows_of(read_csv(spark, f"{scratch}/zones", ZONES_SCHEMA))) == rows
+    # Made-up names with everything that a quoted field may hold.
+    values = ["", None, " both ends ", "a,b", 'He said "x"', '"', "two\nlines", "return\rinside", "both\r\nof them", "back\\slash", '\\"']
+    rows = [(i, value, 'say ""', "Core") for i, value in enumerate(values, 1)]
+    frame = spark.createDataFrame(rows, ZONES_SCHEMA).repartition(2)
+    write_csv(frame, f"{scratch}/many")
+    assert sorted(rows_of(read_csv(spark, f"{scratch}/many", ZONES_SCHEMA, multi_line=True))) == rows
+    write_csv(frame.coalesce(1), f"{scratch}/one")
+    published = trip_jobs.load_zone_lookup(spark, scratch, output=f"{scratch}/pub", path=f"{scratch}/one/*.csv")
+    assert sorted(rows_of(published)) == rows
+
+
+def test_hand_written_csv_lookup(spark, scratch):
+    # Made-up zones, quoted as other programs do.
+    text = 'LocationID,Borough,Zone,service_zone\r\n1,"North\nEast","The ""Old"" Town, Quay", Core \r\n2,,"",Outer\r\n'
+    with open(f"{scratch}/zones.csv", "w", newline="") as out:
+        out.write(text)
+    published = trip_jobs.load_zone_lookup(spark, scratch, output=f"{scratch}/pub", path=f"{scratch}/zones.csv")
+    assert sorted(rows_of(published)) == [(1, "North\nEast", 'The "Old" Town, Quay', " Core "), (2, None, "", "Outer")]

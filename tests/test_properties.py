@@ -35,8 +35,8 @@ LAYOUT_FREE = [
 
 @pytest.mark.parametrize("report", LAYOUT_FREE, ids=lambda f: f.__name__)
 def test_results_do_not_depend_on_file_layout(spark, small_dir, split_dir, report):
-    # Exact means make even the floating-point results identical.
-    assert same_rows(rows_of(report(spark, split_dir)), rows_of(report(spark, small_dir)))
+    # Means add up in another order, which may change their last digits.
+    assert same_rows(rows_of(report(spark, split_dir)), rows_of(report(spark, small_dir)), rel=1e-12)
 
 
 def test_borough_counts_sum_to_trips(spark, small_dir):

@@ -66,7 +66,7 @@ def prepare_trips(
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup from a headed CSV (declared types) or a Parquet table."""
     if path.lower().endswith(".csv"):
-        return read_csv(spark, path, schema=ZONES_SCHEMA)
+        return read_csv(spark, path, schema=ZONES_SCHEMA, multi_line=True)
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ZONES_SCHEMA.fields])
 

@@ -14,6 +14,7 @@ from wayfare.sources.tables import (
     read_table,
     register_views,
     table_location,
+    write_csv,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "read_table",
     "register_views",
     "table_location",
+    "write_csv",
 ]

@@ -86,7 +86,6 @@ PERSON_AGES_SCHEMA = StructType(
 )
 
 
-
 def table_location(source_dir: str, name: str) -> str:
     """Path of table ``name`` under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -107,10 +106,16 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed CSV. With ``schema`` no inference pass is made."""
+    """Read a headed CSV. With ``schema`` no inference pass is made.
+
+    Quoted fields may hold commas and doubled quotes; with ``multi_line`` also line
+    breaks, for which Spark reads each file in one task. Blank fields are null.
+    """
     reader = (
         spark.read.option("header", header)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')  # a doubled quote stands for one
@@ -125,6 +130,16 @@ def read_csv(
     return reader.csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files that :func:`read_csv` with ``multi_line`` gives back unchanged.
+
+    Text with quotes, commas or line breaks is quoted, nulls are blank fields and
+    empty strings quoted ones.
+    """
+    writer = df.write.option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """Read text files one record per line; blank lines are kept."""
     return spark.read.text(path).withColumnRenamed("value", column)
