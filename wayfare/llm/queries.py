@@ -21,6 +21,7 @@ from wayfare.llm import (
     quality_rules,
     repeated_passages,
     secret_scan,
+    token_alignment,
     training_order,
 )
 from wayfare.llm.expressions import written
@@ -131,3 +132,16 @@ def sampled_pieces(spark: SparkSession, source_dir: str, model_file: str | None
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     encoded = piece_sampling.encode(documents, model_file, row_key=F.col("doc_id"))
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "lossless")
+
+
+def aligned_tokens(
+    spark: SparkSession, source_dir: str, ranks_file: str | None = None, model_file: str | None = None
+) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, with a digest of their groups."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligner = token_alignment.TokenAligner(ranks_file, model_file)
+    found = aligner.with_groups(documents, aligner.count_pairs(documents))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(*found.columns[:-1], digest.alias("groups_sha256"))
