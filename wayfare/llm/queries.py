@@ -7,6 +7,7 @@ and its companions, and applies an operator to the whole table.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wayfare.llm import (
     class_model,
     decontamination,
     jaccard_join,
+    manifest,
     personal_data,
     piece_sampling,
     quality_classifier,
@@ -145,3 +147,32 @@ def aligned_tokens(
     found = aligner.with_groups(documents, aligner.count_pairs(documents))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select(*found.columns[:-1], digest.alias("groups_sha256"))
+
+
+def hash_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's place in the table's hash tree, and whether an altered text would be noticed.
+
+    For a fifth of the documents the check is made with capital letters turned small.
+    """
+    documents = read_table(spark, source_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select(
+        "doc_id",
+        "source",
+        manifest.leaf_digest(*fields).alias("leaf"),
+        F.when(_share(5) == 0, manifest.leaf_digest(*fields[:-1], small)).alias("altered_leaf"),
+    )
+    proven = manifest.build_manifest(leaves, tree="source", order="doc_id")
+    checked = proven.withColumn(
+        "folded_root", manifest.proof_root(F.coalesce("row.altered_leaf", "row.leaf"), F.col("proof"))
+    )
+    return checked.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
