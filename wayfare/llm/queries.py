@@ -17,6 +17,7 @@ from wayfare.llm import (
     decontamination,
     jaccard_join,
     manifest,
+    packing,
     personal_data,
     piece_sampling,
     quality_classifier,
@@ -176,3 +177,11 @@ def hash_tree(spark: SparkSession, source_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in the training sequences, with a checksum of its tokens."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_sequences(read_table(spark, source_dir, "documents"), tokenizer_file)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
