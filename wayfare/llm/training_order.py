@@ -107,7 +107,7 @@ def write_training_order(
     run = uuid.uuid4().hex
     path = f"{work_dir(spark)}/wayfare/sequences-{run}"
     cut_up = documents.select("text").where("text is not null").mapInArrow(cut, "task long, number long, tokens binary")
-    cut_up.write.parquet(path)
+    cut_up.write.parquet(path, compression="zstd")
     sequences = spark.read.schema(cut_up.schema).parquet(path)
     counts = sequences.groupBy("task").count().orderBy("task").collect()  # a row for each task
     total, before = 0, []
@@ -137,7 +137,7 @@ def write_training_order(
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences)).repartitionByRange("shard")
     shards = placed.groupBy("shard").applyInArrow(join, "shard long, first_slot long, n_sequences long, tokens binary")
     folder = folder or f"{work_dir(spark)}/wayfare/shards-{run}"
-    shards.write.parquet(folder)
+    shards.write.parquet(folder, compression="zstd")
     return spark.read.schema(shards.schema).parquet(folder)
 
 
