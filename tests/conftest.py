@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from wayfare.workspace import work_dir
 
-TABLES = ("trips", "trips_later", "zones", "books", "book_lines", "stop_words_fr", "person_ages")
+TABLES = ("trips", "trips_later", "zones", "books", "book_lines", "stop_words_fr", "person_ages", "events")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,6 @@
-"""PageRank over a weighted directed graph given as an edge list.
+"""PageRank and shortest paths over a weighted directed graph given as an edge list.
 
-With damping ``d`` and ``N`` nodes, the ranks satisfy
+For PageRank with damping ``d`` and ``N`` nodes, the ranks satisfy
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) * p(u, v) + dangling / N)
 
@@ -96,3 +96,33 @@ def pagerank(
         raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     total = x.agg(F.sum("v")).first()[0]
     return x.select(F.col("node").alias(node_col), (F.col("v") / total).alias(rank_col))
+
+
+def shortest_paths(links: DataFrame, src: str, dst: str, cost: str) -> DataFrame:
+    """The cheapest path between any two different nodes that one joins.
+
+    ``links`` has a row for each linked pair, with a positive cost. Returns src, dst, the
+    path's cost, and ``path``, its nodes in order; of equally cheap paths any one. Paths
+    found or improved in one round are made a link longer in the next, until none gets
+    cheaper. There are at most as many paths as pairs of nodes, whatever the links stand for.
+    """
+    work_dir(links.sparkSession)
+    links = links.where(F.col(src) != F.col(dst)).select(src, dst, cost).checkpoint()
+    step = links.select(F.col(src).alias("__at"), F.col(dst).alias("__next"), F.col(cost).alias("__step"))
+    best = newest = links.withColumn("path", F.array(src, dst))
+    while True:
+        longer = newest.join(step, (F.col(dst) == F.col("__at")) & (F.col(src) != F.col("__next")))
+        way = F.struct((F.col(cost) + F.col("__step")).alias("cost"), F.col("__at").alias("at"))
+        longer = longer.groupBy(F.col(src).alias("__src"), "__next").agg(F.min(way).alias("__way"))
+        known = best.select(F.col(src).alias("__src"), F.col(dst).alias("__next"), F.col(cost).alias("__known"))
+        better = longer.join(known, ["__src", "__next"], "left").where("__known is null or __way.cost < __known")
+        newest = better.join(newest, (F.col("__src") == F.col(src)) & (F.col("__way.at") == F.col(dst))).select(
+            F.col("__src").alias(src),
+            F.col("__next").alias(dst),
+            F.col("__way.cost").alias(cost),
+            F.array_append("path", F.col("__next")).alias("path"),
+        )
+        newest = newest.checkpoint()
+        if newest.isEmpty():
+            return best
+        best = best.join(newest, [src, dst], "left_anti").unionByName(newest).checkpoint()

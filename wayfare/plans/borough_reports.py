@@ -393,3 +393,30 @@ FROM (SELECT pickup_borough, {duck_mean('total_amount')} AS value FROM {DUCK_PIC
       WHERE total_amount > 0 GROUP BY 1)
 ORDER BY 1, 2
 """
+
+
+def trips_revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup borough, zone and date, with the subtotals of each level.
+
+    ``level`` counts the grouping columns in use: 3 for a date, 0 for everything. Trips are
+    summed up by zone and date before the boroughs are looked up.
+    """
+    by_date = inputs.trips(spark, source_dir).groupBy(
+        F.col("PULocationID").alias("zone_id"), F.to_date("tpep_pickup_datetime").alias("pickup_date")
+    ).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+    boroughs = inputs.zones(spark, source_dir).select(F.col("LocationID").alias("zone_id"), F.col("Borough").alias("pickup_borough"))
+    levels = by_date.join(boroughs, "zone_id", "left").rollup("pickup_borough", "zone_id", "pickup_date").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.sum("trips").alias("trips"),
+        F.round(F.sum("revenue"), 2).alias("revenue"),
+    )
+    return levels.select("level", "pickup_borough", "zone_id", "pickup_date", "trips", "revenue")
+
+
+TRIPS_REVENUE_SUBTOTALS_SQL = """
+SELECT (3 - bit_count(GROUPING(b, z, d)))::INTEGER AS level, b AS pickup_borough, z AS zone_id, d AS pickup_date,
+       COUNT(*) AS trips, ROUND(SUM(total_amount), 2) AS revenue
+FROM (SELECT Borough AS b, PULocationID AS z, tpep_pickup_datetime::DATE AS d, total_amount
+      FROM trips LEFT JOIN zones ON LocationID = PULocationID)
+GROUP BY ROLLUP (b, z, d)
+"""

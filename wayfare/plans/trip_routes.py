@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.time import DROPOFF, PICKUP, duration_seconds
+from wayfare.operators.graph import shortest_paths
 from wayfare.operators.quantiles import exact_quantiles
 from wayfare.plans import inputs
+from wayfare.workspace import work_dir
 
 ROUTE = ["PULocationID", "DOLocationID"]
 
@@ -128,3 +130,42 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str, days: int = 7) ->
         F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz")).alias("hour_start"),
         "expected_pickups",
     )
+
+
+def zone_fastest_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fastest way between any two zones, through other zones where that saves time.
+
+    A direct link takes the median duration of its trips.
+    """
+    work_dir(spark)
+    timed = inputs.trips(spark, source_dir).select(*ROUTE, duration_seconds().alias("duration"))
+    timed = timed.where("duration > 0 and PULocationID <> DOLocationID")
+    links = exact_quantiles(timed, ROUTE, "duration", {"seconds": 50}).drop("rows").toDF("from_zone", "to_zone", "seconds").checkpoint()
+    fastest = shortest_paths(links, "from_zone", "to_zone", "seconds")
+    direct = links.withColumnRenamed("seconds", "direct_seconds")
+    return fastest.join(direct, ["from_zone", "to_zone"], "left").select("from_zone", "to_zone", "seconds", "direct_seconds", "path")
+
+
+def trips_shared_rides(spark: SparkSession, source_dir: str, minutes: int = 5) -> DataFrame:
+    """Cab rides that each route could save if trips beginning within ``minutes`` shared a cab in pairs.
+
+    Trips in a row, each begun soon after the one before, can always be paired as
+    neighbours, so a row of n saves n / 2 rides, rounded down. Repeated rows are one trip.
+    """
+    begun = inputs.trips(spark, source_dir).distinct().groupBy(*ROUTE, PICKUP).agg(F.count("*").alias("trips"))
+    of_route = Window.partitionBy(*ROUTE).orderBy(PICKUP)
+    apart = F.col(PICKUP) > F.timestamp_add("MINUTE", F.lit(minutes), F.lag(PICKUP).over(of_route))
+    rows = begun.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("row", F.sum("apart").over(of_route))
+    rows = rows.groupBy(*ROUTE, "row").agg(F.sum("trips").alias("trips"))
+    return rows.groupBy(*ROUTE).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("saved_rides"))
+
+
+TRIPS_SHARED_RIDES_SQL = """
+WITH distinct_trips AS (SELECT DISTINCT * FROM trips),
+marked AS (SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS t, row_number() OVER w AS n,
+                  coalesce(tpep_pickup_datetime > LAG(tpep_pickup_datetime) OVER w + INTERVAL 5 MINUTE, true)::INT AS apart
+           FROM distinct_trips WINDOW w AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)),
+numbered AS (SELECT *, SUM(apart) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY n) AS line FROM marked),
+lines AS (SELECT PULocationID, DOLocationID, COUNT(*) AS n FROM numbered GROUP BY PULocationID, DOLocationID, line)
+SELECT PULocationID, DOLocationID, SUM(n)::BIGINT AS trips, SUM(n // 2)::BIGINT AS saved_rides FROM lines GROUP BY ALL
+"""

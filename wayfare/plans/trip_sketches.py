@@ -8,13 +8,14 @@ group costs no more memory than a cold one and nothing is sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.time import PICKUP, duration_minutes
 from wayfare.operators.enrich import lookup
 from wayfare.plans import inputs
 from wayfare.plans.borough_reports import BOROUGH
+from wayfare.workspace import run_path
 
 # Rank error of the quantile summaries is 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 100_000
@@ -66,3 +67,32 @@ def approx_distinct_routes_by_day(spark: SparkSession, source_dir: str, rsd: flo
         .agg(F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).cast("double").alias("routes"))
         .orderBy("pickup_date")
     )
+
+
+def add_route_summaries(trips: DataFrame, table: str) -> None:
+    """Append a summary of each pickup date's routes to ``table``.
+
+    A summary is a sketch of fixed size that estimates distinct routes and can be merged
+    with others. Adding a trip twice changes nothing, so a repeated run does no harm.
+    """
+    route = F.col("PULocationID").cast("long") * F.lit(1 << 32) + F.col("DOLocationID")
+    days = trips.where(F.col(PICKUP).isNotNull()).groupBy(F.to_date(PICKUP).alias("day"))
+    days.agg(F.hll_sketch_agg(route, F.lit(14)).alias("routes")).write.mode("append").parquet(table)
+
+
+def distinct_routes_by_range(spark: SparkSession, table: str) -> DataFrame:
+    """Estimated distinct routes of every range of dates, from the summaries in ``table`` alone."""
+    summaries = spark.read.schema("day date, routes binary").parquet(table)
+    days = summaries.groupBy("day").agg(F.hll_union_agg("routes").alias("routes"))
+    # One row for each date; ranges grow by a date at a time from each first one on.
+    starts = F.collect_list("day").over(Window.orderBy("day"))
+    ranges = days.withColumn("starts", starts).select(F.explode("starts").alias("first_day"), F.col("day").alias("last_day"), "routes")
+    merged = F.hll_union_agg("routes").over(Window.partitionBy("first_day").orderBy("last_day"))
+    return ranges.select("first_day", "last_day", F.hll_sketch_estimate(merged).cast("double").alias("routes"))
+
+
+def approx_distinct_routes_by_range(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Approximate distinct zone-to-zone routes in any range of pickup dates."""
+    table = table or run_path(spark, "route_summaries")
+    add_route_summaries(inputs.trips(spark, source_dir), table)
+    return distinct_routes_by_range(spark, table)

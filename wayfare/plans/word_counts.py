@@ -194,6 +194,45 @@ def words_distinctive_by_book(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def pair_strengths(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """How much more often each pair (first, second, count) occurs than chance explains.
+
+    ``strength`` is the log-likelihood ratio of the pair against independent words, among
+    all pairs with the same ``keys``. Only pairs more frequent than expected are returned.
+    """
+    count = F.sum("count")
+    firsts = pairs.groupBy(*keys, "first").agg(count.cast("double").alias("r"))
+    seconds = pairs.groupBy(*keys, "second").agg(count.cast("double").alias("c"))
+    every = pairs.groupBy(*keys).agg(count.cast("double").alias("n"))
+    n, r, c, both = F.col("n"), F.col("r"), F.col("c"), F.col("count")
+    cells = [(both, r * c), (r - both, r * (n - c)), (c - both, (n - r) * c), (n - r - c + both, (n - r) * (n - c))]
+    ratio = sum(F.when(seen > 0, seen * F.log(seen * n / product)).otherwise(0.0) for seen, product in cells)
+    joined = pairs.join(firsts, [*keys, "first"]).join(seconds, [*keys, "second"]).join(every, keys)
+    return joined.where(both > r * c / n).select(*keys, "first", "second", "count", (2 * ratio).alias("strength"))
+
+
+def words_collocations(spark: SparkSession, source_dir: str, least: float = 10.83) -> DataFrame:
+    """Neighbouring words that belong together, such as names and phrases, per language.
+
+    The words of a pair stand next to each other in a line, and neither is a stop word or
+    punctuation. 10.83 is the strength that chance exceeds once in a thousand pairs. Books
+    without a known language count as one language.
+    """
+    line = F.filter(split_tokens("line", lower=True), lambda token: token != "")
+    places = F.when(F.size("words") > 1, F.sequence(F.lit(1), F.size("words") - 1))
+    next_to = F.transform(
+        places, lambda i: F.struct(F.element_at("words", i).alias("first"), F.element_at("words", i + 1).alias("second"))
+    )
+    pairs = _lines(spark, source_dir).select("book_id", line.alias("words")).select("book_id", F.inline(next_to))
+    kept = pairs.where(kept_after_cleaning(F.col("first")) & kept_after_cleaning(F.col("second")))
+    by_book = kept.groupBy("book_id", "first", "second").count()
+    books = inputs.books(spark, source_dir).select("book_id", "lang")
+    language = [F.col("lang").isNotNull().alias("known"), F.coalesce("lang", F.lit("")).alias("lang")]
+    counts = by_book.join(books, "book_id", "left").groupBy(*language, "first", "second").agg(F.sum("count").alias("count"))
+    strong = pair_strengths(counts, ["known", "lang"]).where((F.col("count") >= 2) & (F.col("strength") >= least))
+    return strong.select(F.when(F.col("known"), F.col("lang")).alias("lang"), "first", "second", "count", "strength")
+
+
 def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of the cleaned vocabulary size (no shuffle of words)."""
     return tokens(_lines(spark, source_dir), "clean").agg(
@@ -275,3 +314,18 @@ SELECT work_id, rank, MAX(word) FILTER (lang = 'en') AS en_word, MAX(count) FILT
        MAX(word) FILTER (lang = 'fr') AS fr_word, MAX(count) FILTER (lang = 'fr') AS fr_count
 FROM r WHERE rank <= 10 GROUP BY ALL
 """
+
+WORDS_COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT book_id, list_filter(string_split({DUCK_LOWER_LINE}, ' '), lambda t: t <> '') AS w FROM book_lines),
+pairs AS (SELECT book_id, unnest(list_zip(w[:-2], w[2:])) AS p FROM lines WHERE len(w) > 1),
+named AS (SELECT lang, p[1] AS first, p[2] AS second FROM pairs LEFT JOIN books USING (book_id)),
+kept AS (SELECT * FROM named WHERE first NOT IN ({DUCK_STOP_LIST}) AND NOT contains({DUCK_PUNCT}, first)
+         AND second NOT IN ({DUCK_STOP_LIST}) AND NOT contains({DUCK_PUNCT}, second)),
+o AS (SELECT lang, first, second, COUNT(*) AS count FROM kept GROUP BY ALL),
+m AS (SELECT *, (SUM(count) OVER (PARTITION BY lang, first))::DOUBLE AS r, (SUM(count) OVER (PARTITION BY lang, second))::DOUBLE AS c,
+             (SUM(count) OVER (PARTITION BY lang))::DOUBLE AS n FROM o),
+cells AS (SELECT *, [count, r - count, c - count, n - r - c + count] AS seen,
+                 [r * c / n, r * (n - c) / n, (n - r) * c / n, (n - r) * (n - c) / n] AS expected FROM m),
+s AS (SELECT *, 2 * list_sum([CASE WHEN seen[i] > 0 THEN seen[i] * ln(seen[i] / expected[i]) ELSE 0 END for i in [1, 2, 3, 4]]) AS strength FROM cells)
+SELECT lang, first, second, count, strength FROM s WHERE count >= 2 AND count > r * c / n AND strength >= 10.83
+"""

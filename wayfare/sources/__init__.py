@@ -3,6 +3,7 @@
 from wayfare.sources.tables import (
     BOOK_LINES_SCHEMA,
     BOOKS_SCHEMA,
+    EVENTS_SCHEMA,
     PERSON_AGES_SCHEMA,
     TRIPS_LATER_SCHEMA,
     TRIPS_SCHEMA,
@@ -20,6 +21,7 @@ from wayfare.sources.tables import (
 __all__ = [
     "BOOK_LINES_SCHEMA",
     "BOOKS_SCHEMA",
+    "EVENTS_SCHEMA",
     "PERSON_AGES_SCHEMA",
     "TRIPS_LATER_SCHEMA",
     "TRIPS_SCHEMA",

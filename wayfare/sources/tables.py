@@ -81,6 +81,16 @@ BOOK_LINES_SCHEMA = StructType(
     ]
 )
 
+EVENTS_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+    ]
+)
+
 PERSON_AGES_SCHEMA = StructType(
     [StructField("name", StringType()), StructField("age", IntegerType())]
 )
