@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -134,6 +135,16 @@ def test_packing_does_not_depend_on_partitions(spark, source):
     assert sorted(packed[0]) == sorted(packed[1])
 
 
+def test_words_have_the_ids_that_whole_texts_give_them():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    texts = ["It's (the end.) a.b, X-y: «bon» ﬁn… ñ! ª½ ǅ² don't! x_y_ 42, a1.", "İstanbul İ, plain words", "", "the end again\x0b\ta.b,", "e\u0301te\u0301"]
+    for _ in range(2):  # the second time from memory
+        ids, sizes = encoder.encode(pa.array(texts), end=1)
+        found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [x.ids + [1] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_windows_are_even():
     sizes = np.random.default_rng(1).integers(1, 2000, 1500)
     for number in (1, 7, 100, 400):

@@ -16,9 +16,11 @@ doesn't change with the number of tasks.
 from __future__ import annotations
 
 import heapq
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,36 +36,75 @@ GROUP = 2048
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 500_000
 
+#: A word with ASCII punctuation (no apostrophe) after a letter: no token holds both.
+_PUNCTUATED = re.compile(r"(.*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    Only for tokenizers that drop white space, so that no token reaches over it.
+    Only for tokenizers that drop white space, part letters from punctuation, and mark the
+    last token of each run of letters with ``</w>``.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text like any other
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ends.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new ``words``.
+
+        Those of letters alone are encoded many at once, as each ends with the first token
+        that is marked so. Those with punctuation after a letter are put together from both
+        parts, which are often known.
+        """
+        letters, others, joint = [], [], {}
+        for word in words:
+            if word.isalpha():
+                letters.append(word)
+            elif found := _PUNCTUATED.fullmatch(word):
+                joint[word] = found.groups()
+            else:
+                others.append(word)
+        for part in set().union(*joint.values()).difference(self.numbers, letters, others):
+            (letters if part.isalpha() else others).append(part)
+        blocks = [letters[i : i + 100] for i in range(0, len(letters), 100)]
+        for block, found in zip(blocks, self.tokenizer.encode_batch_fast(list(map(" ".join, blocks)), add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.is_last[ids]) + 1
+            if len(ends) == len(block):
+                self._add(block, ids, ends)
+            else:  # a letter whose small form is a letter and a mark
+                others += block
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self._add(others, np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(x) for x in found]))
+        both = [[self.ids[self.ends[n] : self.ends[n + 1]] for n in map(self.numbers.get, parts)] for parts in joint.values()]
+        found = [first + second for first, second in both]
+        self._add(list(joint), np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(x) for x in found]))
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with ``end`` after it, and how many each text has."""
         # The added last word of each text stands for its end.
         split = pc.ascii_split_whitespace(pc.binary_join_element_wise("", texts, "\n"))
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.numbers) > KNOWN_WORDS:
             self._forget()
-        new = [name for name in names if name not in self.numbers]
-        for name, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.numbers[name] = len(self.numbers)
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
+        self._learn([name for name in names if name not in self.numbers])
         number = np.fromiter((self.numbers[name] for name in names), np.int64, len(names))[words.indices.to_numpy()]
         known, cuts = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         sizes = cuts[number + 1] - cuts[number]
@@ -163,7 +204,8 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str, length: int = 2048
     the tokens of the whole document; ``sequence_id``; and ``offset``, the tokens before it
     in that sequence. The token ``end`` closes each document; null and empty texts have no
     other. Repeated rows are packed one by one. Other columns are left out, whatever their
-    names. ``tokenizer_file`` defines a tokenizer that drops white space.
+    names. ``tokenizer_file`` defines a tokenizer as
+    :class:`WordEncoder` needs it.
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as definition:
