@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Stands around matches while places are counted; in texts it is read as another control character.
 _MARK = "\x01"
+#: Pieces of text gone through at once; even, as every second one is a match.
+_STRETCH = 128
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -22,6 +24,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     Places count code points from 0; ``end`` is exclusive. Null text has no matches.
     """
     marked = F.regexp_replace(F.translate(text, _MARK, "\x02"), pattern, f"{_MARK}$0{_MARK}")
+    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
     def add(state: Column, piece: Column) -> Column:
         end = state["end"] + F.length(piece)
@@ -29,9 +32,21 @@ def find_spans(text: Column, pattern: str) -> Column:
         found = F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("end"), (~state["inside"]).alias("inside"), found.alias("found"))
 
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    start = F.struct(F.lit(0).alias("end"), F.lit(False).alias("inside"), empty.alias("found"))
-    spans = F.aggregate(F.split(marked, _MARK), start, add, lambda state: state["found"])
+    # Adding to an array copies it. Spans are gathered in short arrays, and these in one.
+    def add_stretch(pieces: Column) -> Callable[[Column, Column], Column]:
+        def walk(state: Column, first: Column) -> Column:
+            begin = F.struct(state["end"].alias("end"), F.lit(False).alias("inside"), empty.alias("found"))
+            some = F.aggregate(F.slice(pieces, first, _STRETCH), begin, add)
+            return let(some, lambda x: F.struct(x["end"].alias("end"), F.concat(state["found"], F.array(x["found"])).alias("found")))
+
+        return walk
+
+    def gather(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,end:int,match:string>>>").alias("found"))
+        stretches = F.sequence(F.lit(1), F.size(pieces), F.lit(_STRETCH))
+        return F.aggregate(stretches, start, add_stretch(pieces), lambda state: F.flatten(state["found"]))
+
+    spans = let(F.split(marked, _MARK), gather)
     return F.coalesce(F.when(text.rlike(pattern), spans), empty)
 
 
