@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Labelled texts of each class that a model is fitted on, at most.
 SAMPLE_ROWS = 3000
-#: Longer labelled texts are passed over, so that the sample fits in memory.
-SAMPLE_CHARS = 20_000
+#: Once so many bytes of labelled texts are taken, no more are. Texts take part whole.
+SAMPLE_BYTES = 64 << 20
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 #: Added to a text's size, so that a few bytes more or less don't decide short texts.
@@ -74,8 +74,8 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model on ``documents`` (doc_id, text) marked by ``labels`` (doc_id, quality 0 or 1).
 
     Of each class ``SAMPLE_ROWS`` labels are taken, in the order of a hash of
-    doc_id; texts over ``SAMPLE_CHARS`` are passed over. Null labels, ids and
-    texts are ignored. With no labelled text every score becomes 0.5.
+    doc_id, as long as they hold less than ``SAMPLE_BYTES`` together. Null labels,
+    ids and texts are ignored. With no labelled text every score becomes 0.5.
     """
     chosen = [
         labels.where((F.col("quality") == q) & F.col("doc_id").isNotNull())
@@ -85,10 +85,14 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
         .limit(SAMPLE_ROWS)
         for q in (0, 1)
     ]
+    texts = documents.select("doc_id", "text").where("text is not null")
+    chosen = chosen[0].union(chosen[1])
+    sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    # Twice SAMPLE_ROWS rows at most.
+    before = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "quality")) - F.col("bytes")
+    chosen = sizes.withColumn("before", before).where(F.col("before") < SAMPLE_BYTES).select("doc_id", "quality")
     rows = (
-        documents.select("doc_id", "text")
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+        texts.join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", "text")
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("text", "ascending"), ("quality", "ascending")])
