@@ -1,12 +1,19 @@
 """Scores texts with a class-based bigram language model learnt from the corpus.
 
-Each word belongs to a unit: the commonest words are units of their own, the
-others share one by their last letters. An exchange clustering assigns the units
-to classes, so that the class of a word tells as much as it can about the next
-word's. A text's probability is the product of its class transitions and of each
-word's share of its class. Words are counted over all training texts; counts of
-rare words never leave the groups they are counted in, so no table that grows
-with the vocabulary is sent to the tasks.
+Every word of the training texts belongs to a class, chosen by the words that it
+stands next to:
+
+1. An exchange clustering assigns the commonest words, one by one, so that the
+   class of a word tells as much as it can about the next word's.
+2. In rounds over the corpus, all common words count the classes of their
+   neighbours, and each moves to the class that explains them best.
+3. All rarer words are gathered by word, and each joins the class that fits best
+   what it follows. Their number has no limit, so their classes and counts never
+   leave the groups that they are gathered in.
+
+A text's probability is the product of its class transitions and of each word's
+share of its class. As the word before, a rarer word stands for all words with its
+last letters, since its own class is known in its group only.
 """
 
 from __future__ import annotations
@@ -22,33 +29,39 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.words import Words, chunks, pack, parts_for, split_words, unpack
 
-#: Commonest words, whose counts all tasks know.
+#: Commonest words, whose counts and classes all tasks know.
 COMMON_WORDS = 30_000
-#: Commonest words that are units of their own.
-WORD_UNITS = 500
-ENDING_UNITS = 256
+#: Commonest words that the exchange moves one by one.
+EXCHANGED_WORDS = 500
+ENDINGS = 256
 CLASSES = 48
-#: Passes over all units that the exchange may take.
-EXCHANGES = 15
+#: Rounds in which all common words choose their classes anew.
+ROUNDS = 3
+#: Weight, in words seen, of a word's ending in the choice of its class.
+ENDING_WEIGHT = 2.0
 #: Added to each word's count, for words that the training texts lack.
 PRIOR = 0.1
 #: Weight, in transitions, of a class's overall share in what follows each class.
 BACK_OFF = 10.0
-_UNITS = WORD_UNITS + ENDING_UNITS + 1
-_END = _UNITS - 1
+_UNITS = EXCHANGED_WORDS + ENDINGS + 1
+#: Steps of a log-likelihood. Sums of whole numbers don't depend on their order, so all tasks choose alike.
+_STEPS = 1000
 
 _TOTALS = np.dtype(
     [("row", "i8"), ("doc_id", "i8"), ("no_id", "i4"), ("held_out", "i4"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")]
 )
-_RARE = np.dtype([("row", "i8"), ("known", "i4"), ("value", "f8")])
+_RARE = np.dtype([("row", "i8"), ("known", "i4"), ("base", "f8"), ("score", "f8")])
 
 
 @dataclass(frozen=True)
 class ClassModel:
+    """Units are the common words in the order of ``keys``, then the endings of all others, then a text's end."""
+
     keys: np.ndarray  # of common words, sorted
     counts: np.ndarray
-    units: np.ndarray  # of common words; -1: by ending
     classes: np.ndarray  # of units
+    fits: np.ndarray  # log-likelihood of a word of each class (column) after each class, in steps
+    ending_fits: np.ndarray  # the same of each ending's words
     transitions: np.ndarray  # log10 of what follows each class
     shares: np.ndarray  # log10 of each class's size, by which its words' counts are divided
     tokens: int
@@ -59,11 +72,11 @@ class ClassModel:
 def _endings(words: Words) -> np.ndarray:
     last = words.data[words.ends - 1].astype(np.int64) | 32
     other = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.int64) | 32
-    return (last * 37 + other) % ENDING_UNITS
+    return (last * 37 + other) % ENDINGS
 
 
-def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Common words with their counts and endings, and (tokens, distinct words) of each ending."""
+def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Common words with their counts and endings, from the commonest on, and the number of all distinct words."""
     parts = parts_for(texts)
     most = 2 * COMMON_WORDS // parts + 50
 
@@ -84,16 +97,16 @@ def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         ending = unpack(rows.column("endings"), np.uint8)[one].astype(np.int64)
         # Keys are spread evenly, so the corpus's commonest words are among the commonest of each part.
         top = np.lexsort((keys, -number))[:most]
-        sums = [np.bincount(ending, x, ENDING_UNITS).astype(np.int64) for x in (number, np.ones(len(keys)))]
-        columns = {"keys": keys[top], "counts": number[top], "endings": ending[top], "sums": np.stack(sums)}
-        return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
+        columns = {"keys": keys[top], "counts": number[top], "endings": ending[top]}
+        packed = {name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()}
+        return pa.table(packed | {"distinct": pa.array([len(keys)])})
 
     dealt = texts.mapInArrow(deal, "part int, keys binary, counts binary, endings binary")
     # A row for each part; all of them hold about twice COMMON_WORDS words.
-    rows = dealt.groupBy("part").applyInArrow(total, "keys binary, counts binary, endings binary, sums binary").toArrow()
+    rows = dealt.groupBy("part").applyInArrow(total, "keys binary, counts binary, endings binary, distinct long").toArrow()
     keys, counts, endings = unpack(rows["keys"], np.uint64), unpack(rows["counts"], np.int64), unpack(rows["endings"], np.int64)
     top = np.lexsort((keys, -counts))[:COMMON_WORDS]
-    return keys[top], counts[top], endings[top], unpack(rows["sums"], np.int64).reshape(-1, 2, ENDING_UNITS).sum(axis=0)
+    return keys[top], counts[top], endings[top], int(rows["distinct"].to_numpy().sum())
 
 
 def _place(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -109,32 +122,37 @@ def _with_ends(words: Words, values: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, words.first[1:], end)
 
 
-def _units(words: Words, place: np.ndarray, units: np.ndarray) -> np.ndarray:
-    unit = units[place] if len(units) else np.full(len(place), -1)
-    return np.where((place >= 0) & (unit >= 0), unit, WORD_UNITS + _endings(words))
+def _units(words: Words, keys: np.ndarray) -> np.ndarray:
+    place = _place(words.keys, keys)
+    return np.where(place >= 0, place, len(keys) + _endings(words))
 
 
-def _count_pairs(texts: DataFrame, keys: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one."""
-    shared = texts.sparkSession.sparkContext.broadcast((keys, units))
+def _count_neighbours(texts: DataFrame, keys: np.ndarray, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """How often units of each of ``rows`` stand after (0) and before (1) units of each of ``groups``."""
+    shared = texts.sparkSession.sparkContext.broadcast((keys, rows, groups))
+    height, width = int(rows.max()) + 1, int(groups.max()) + 1
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_UNITS**2, np.int64)
+        keys, rows, groups = shared.value
+        end = len(groups) - 1
+        total = np.zeros(height * 2 * width, np.int64)
         for batch in chunks(batches):
             words = split_words(batch.column("text"), fold_case=True)
-            unit = _with_ends(words, _units(words, _place(words.keys, shared.value[0]), shared.value[1]), _END)
-            total += np.bincount(np.append(_END, unit[:-1]) * _UNITS + unit, minlength=len(total))
-        yield pa.record_batch({"unit": np.arange(_UNITS), "after": pa.array(pack(total, np.arange(_UNITS + 1) * _UNITS), pa.binary())})
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = unpack(rows.column("after"), np.int64).reshape(-1, _UNITS).sum(axis=0)
-        return pa.table({"unit": rows.column("unit")[:1], "after": pa.array([total.tobytes()], pa.binary())})
-
-    rows = texts.mapInArrow(count, "unit long, after binary").groupBy("unit").applyInArrow(add, "unit long, after binary")
-    rows = rows.toArrow()  # one row of fixed size for each unit
-    out = np.zeros((_UNITS, _UNITS), np.int64)
-    if rows.num_rows:
-        out[rows["unit"].to_numpy()] = unpack(rows["after"], np.int64).reshape(-1, _UNITS)
+            unit = _with_ends(words, _units(words, keys), end)
+            last = np.append(end, unit[:-1])
+            after, before = rows[unit] * 2 * width + groups[last], (rows[last] * 2 + 1) * width + groups[unit]
+            total += np.bincount(np.append(after, before), minlength=len(total))
+        cell = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cell, "number": total[cell]})
+
+    return _sum_cells(texts.mapInArrow(count, "cell long, number long"), height * 2 * width).reshape(height, 2, width)
+
+
+def _sum_cells(rows: DataFrame, size: int) -> np.ndarray:
+    """A table of fixed ``size`` from its cells' parts."""
+    rows = rows.groupBy("cell").agg(F.sum("number").alias("number")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[rows["cell"].to_numpy()] = rows["number"].to_numpy()
     return out
 
 
@@ -151,7 +169,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     member = np.eye(classes, dtype=np.int64)[label]
     table = member.T @ pairs @ member
     starts, ends = table.sum(axis=1), table.sum(axis=0)
-    for _ in range(EXCHANGES):
+    moved = True
+    while moved:  # each move raises the likelihood, so this ends
         moved = False
         for unit in often:
             after = np.bincount(label, pairs[unit], classes).astype(np.int64)
@@ -178,33 +197,103 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
             starts[new] += pairs[unit].sum()
             ends[new] += pairs[:, unit].sum()
             label[unit], moved = new, moved or new != old
-        if not moved:
-            break
     return label
 
 
+def _fits(follows: np.ndarray) -> np.ndarray:
+    """Log-likelihood, in steps, of a word of each class after each class, for a word of given frequency."""
+    share = (follows.sum(axis=0) + 1) / (follows.sum() + len(follows))
+    chance = (follows + BACK_OFF * share) / (follows.sum(axis=1, keepdims=True) + BACK_OFF)
+    return np.rint(_STEPS * np.log(chance / share))
+
+
+def _move_words(near: np.ndarray, classes: np.ndarray, endings: np.ndarray, exchanged: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Best class of each unit given its neighbours' classes, with the fits of classes and endings."""
+    follows = np.zeros((CLASSES, CLASSES))
+    np.add.at(follows.T, classes, near[:, 0])
+    fits = _fits(follows)
+    kin = near[len(endings) : -1].astype(np.float64)
+    np.add.at(kin, endings[~exchanged], near[: len(endings)][~exchanged])
+    mean = lambda x: x / np.maximum(kin[:, 0].sum(axis=1, keepdims=True), 1)
+    ending_fits = np.rint(ENDING_WEIGHT * mean(kin[:, 0] @ fits))
+    both = np.concatenate([near[: len(endings)], kin, near[-1:]])
+    score = both[:, 0] @ fits + both[:, 1] @ fits.T
+    score[: len(endings)] += ENDING_WEIGHT * mean(kin[:, 0] @ fits + kin[:, 1] @ fits.T)[endings]
+    best = score.argmax(axis=1)
+    return np.where(score.max(axis=1) > score[np.arange(len(score)), classes], best, classes), fits, ending_fits
+
+
+def _choose_classes(word: np.ndarray, before: np.ndarray, endings: np.ndarray, fits: np.ndarray, ending_fits: np.ndarray) -> np.ndarray:
+    """Class of each word with the given ``endings``, from the classes ``before`` its occurrences."""
+    best, top = np.zeros(len(endings), np.int64), np.full(len(endings), -np.inf)
+    for label in range(CLASSES):
+        score = np.bincount(word, fits[before, label], len(endings)) + ending_fits[endings, label]
+        better = score > top
+        best[better], top[better] = label, score[better]
+    return best
+
+
+def _count_transitions(texts: DataFrame, keys: np.ndarray, classes: np.ndarray, fits: np.ndarray, ending_fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each other one, and the distinct rarer words of each class."""
+    shared = texts.sparkSession.sparkContext.broadcast((keys, classes, fits, ending_fits))
+    parts = parts_for(texts)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, classes = shared.value[:2]
+        for batch in chunks(batches):
+            words = split_words(batch.column("text"), fold_case=True)
+            unit = _with_ends(words, _units(words, keys), len(classes) - 1)
+            before = classes[np.append(len(classes) - 1, unit[:-1])]
+            rare = (unit >= len(keys)) & (unit < len(classes) - 1)
+            follows = np.bincount(before[~rare] * CLASSES + classes[unit[~rare]], minlength=CLASSES**2)
+            key = words.keys[rare[_with_ends(words, np.ones(len(words.keys), bool), False)]]
+            part = (key % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            columns = {"keys": key, "before": before[rare].astype(np.uint8), "endings": (unit[rare] - len(keys)).astype(np.uint8)}
+            packed = {name: pa.array(pack(x[order], edges), pa.binary()) for name, x in columns.items()}
+            known = [b""] * parts
+            known[TaskContext.get().partitionId() % parts] = follows.astype(np.int64).tobytes()
+            yield pa.record_batch({"part": pa.array(np.arange(parts, dtype=np.int32))} | packed | {"follows": pa.array(known, pa.binary())})
+
+    def settle(rows: pa.Table) -> pa.Table:
+        total = np.zeros(CLASSES**2 + CLASSES, np.int64)
+        total[: CLASSES**2] = unpack(rows.column("follows"), np.int64).reshape(-1, CLASSES**2).sum(axis=0)
+        before = unpack(rows.column("before"), np.uint8).astype(np.int64)
+        _, one, word = np.unique(unpack(rows.column("keys"), np.uint64), return_index=True, return_inverse=True)
+        label = _choose_classes(word, before, unpack(rows.column("endings"), np.uint8)[one], *shared.value[2:])
+        total[: CLASSES**2] += np.bincount(before * CLASSES + label[word], minlength=CLASSES**2)
+        total[CLASSES**2 :] = np.bincount(label, minlength=CLASSES)
+        cell = np.flatnonzero(total)
+        return pa.table({"cell": cell, "number": total[cell]})
+
+    dealt = texts.mapInArrow(deal, "part int, keys binary, before binary, endings binary, follows binary")
+    total = _sum_cells(dealt.groupBy("part").applyInArrow(settle, "cell long, number long"), CLASSES**2 + CLASSES)
+    return total[: CLASSES**2].reshape(CLASSES, CLASSES), total[CLASSES**2 :]
+
+
 def train(documents: DataFrame) -> ClassModel:
     """Learn a model from all texts of ``documents``; null counts as the empty text."""
     texts = documents.select("text")
-    keys, counts, endings, sums = _count_words(texts)
-    units = np.where(np.arange(len(keys)) < WORD_UNITS, np.arange(len(keys)), -1)
-    order = np.argsort(keys)
-    pairs = _count_pairs(texts, keys[order], units[order])
-    own = units >= 0
-    tokens, distinct = np.zeros(_UNITS), np.zeros(_UNITS)
-    tokens[units[own]], distinct[units[own]] = counts[own], 1
-    tokens[WORD_UNITS:_END] = sums[0] - np.bincount(endings[own], counts[own], ENDING_UNITS)
-    distinct[WORD_UNITS:_END] = sums[1] - np.bincount(endings[own], minlength=ENDING_UNITS)
-    tokens[_END] = pairs[:, _END].sum()
-    distinct[_END] = tokens[_END] > 0
-    classes = exchange_classes(pairs)
-    member = np.eye(CLASSES)[classes]
-    follows = member.T @ pairs @ member
+    keys, counts, endings, distinct = _count_words(texts)
+    rank = np.argsort(keys)
+    keys, counts, endings, exchanged = keys[rank], counts[rank], endings[rank], rank < EXCHANGED_WORDS
+    groups = np.concatenate([np.where(exchanged, rank, EXCHANGED_WORDS + endings), np.arange(EXCHANGED_WORDS, _UNITS)])
+    classes = exchange_classes(_count_neighbours(texts, keys, groups, groups)[:, 1])[groups]
+    for _ in range(ROUNDS):
+        near = _count_neighbours(texts, keys, np.arange(len(classes)), classes)
+        near = np.pad(near, ((0, 0), (0, 0), (0, CLASSES - near.shape[2])))  # the last classes may be empty
+        classes, fits, ending_fits = _move_words(near, classes, endings, exchanged)
+    follows, rare = _count_transitions(texts, keys, classes, fits, ending_fits)
     share = (follows.sum(axis=0) + 1) / (follows.sum() + CLASSES)
     transitions = np.log10((follows + BACK_OFF * share) / (follows.sum(axis=1, keepdims=True) + BACK_OFF))
-    size = member.T @ tokens + PRIOR * (member.T @ distinct + 1)
-    total = tokens.sum() + PRIOR * (distinct.sum() + 1)
-    return ClassModel(keys[order], counts[order], units[order], classes, transitions, np.log10(size), int(tokens.sum()), int(tokens[_END]), total)
+    ends = int(near[-1, 0].sum())
+    words = rare + np.bincount(classes[: len(keys)], minlength=CLASSES)
+    words[classes[-1]] += ends > 0
+    size = follows.sum(axis=0) + PRIOR * (words + 1)
+    tokens = int(follows.sum())
+    total = tokens + PRIOR * (distinct + (ends > 0) + 1)
+    return ClassModel(keys, counts, classes, fits, ending_fits, transitions, np.log10(size), tokens, ends, total)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -222,15 +311,18 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, next_row = shared.value, TaskContext.get().partitionId() << 36
-        end_share = m.shares[m.classes[_END]]
+        end = len(m.classes) - 1
         for batch in chunks(batches):
             words = split_words(batch.column("text"), fold_case=True)
-            place, owner = _place(words.keys, m.keys), words.owner()
-            unit = _units(words, place, m.units)
-            label = _with_ends(words, m.classes[unit], m.classes[_END])
-            step = m.transitions[np.append(m.classes[_END], label[:-1]), label]
-            common = place >= 0
-            value = np.where(common, np.log10(m.counts[place] + PRIOR), 0.0) if len(m.keys) else np.zeros(len(place))
+            unit, owner = _units(words, m.keys), words.owner()
+            common = unit < len(m.keys)
+            label = _with_ends(words, m.classes[unit], m.classes[end])
+            before = np.append(m.classes[end], label[:-1])
+            # Rarer words' own classes are found where they are gathered.
+            own = _with_ends(words, common, True)
+            step = np.where(own, m.transitions[before, label] - m.shares[label], 0.0)
+            value = np.zeros(len(unit))
+            value[common] = np.log10(m.counts[unit[common]] + PRIOR)
             end_value = np.log10(m.ends + PRIOR)
             n = batch.num_rows
             out = np.zeros(n, _TOTALS)
@@ -245,9 +337,10 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             out["base"] = by_word - out["tokens"] * np.log10(m.size)
             edges = words.first + np.arange(n + 1)
             steps = np.append(0, np.cumsum(step))[edges]
-            out["score"] = by_word + np.diff(steps) - np.bincount(owner, m.shares[m.classes[unit]], n) - end_share
+            out["score"] = by_word + np.diff(steps)
             rare = np.flatnonzero(~common)
             keys, owner = words.keys[rare], out["row"][owner[rare]]
+            context = np.stack([before[~own], unit[rare] - len(m.keys)], axis=1).astype(np.uint8)
             part = (keys % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -261,17 +354,24 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                     "keys": pa.array(pack(keys[order], edges), pa.binary()),
                     "rows": pa.array(pack(owner[order], edges), pa.binary()),
                     "trains": pa.array(pack(trains[order].astype(np.uint8), edges), pa.binary()),
+                    "context": pa.array(pack(context[order].view(np.uint16)[:, 0], edges), pa.binary()),
                 }
             )
 
     def look_up(rows: pa.Table) -> pa.Table:
+        m = shared.value
         keys, owner = unpack(rows.column("keys"), np.uint64), unpack(rows.column("rows"), np.int64)
-        _, which = np.unique(keys, return_inverse=True)
-        count = np.bincount(which, unpack(rows.column("trains"), np.uint8))[which] if len(keys) else np.zeros(0)
+        trains = unpack(rows.column("trains"), np.uint8) > 0
+        before, endings = unpack(rows.column("context"), np.uint8).reshape(-1, 2).astype(np.int64).T
+        _, one, word = np.unique(keys, return_index=True, return_inverse=True)
+        label = _choose_classes(word[trains], before[trains], endings[one], m.fits, m.ending_fits)[word]
+        count = np.bincount(word[trains], minlength=len(one))[word]
+        value = np.log10(count + PRIOR)
         found, of = np.unique(owner, return_inverse=True)
         out = np.zeros(len(found), _RARE)
         out["row"], out["known"] = found, np.bincount(of, count > 0, len(found))
-        out["value"] = np.bincount(of, np.log10(count + PRIOR), len(found))
+        out["base"] = np.bincount(of, value, len(found))
+        out["score"] = np.bincount(of, value + m.transitions[before, label] - m.shares[label], len(found))
         out = out[np.argsort(found % parts, kind="stable")]
         packed = _pack_records(out, np.searchsorted(out["row"] % parts, np.arange(parts + 1)))
         part = rows.column("part")[0].as_py()
@@ -284,7 +384,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         out = np.sort(unpack(rows.column("totals"), _TOTALS), order="row")
         rare = unpack(rows.column("rare"), _RARE)
         at = np.searchsorted(out["row"], rare["row"])
-        value = np.bincount(at, rare["value"], len(out))
+        base, score = (np.bincount(at, rare[name], len(out)) for name in ("base", "score"))
         return pa.table(
             {
                 "doc_id": pa.array(out["doc_id"], mask=out["no_id"] > 0),
@@ -292,13 +392,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                 "n_tokens": out["tokens"],
                 "n_known": out["known"] + np.bincount(at, rare["known"], len(out)).astype(np.int64),
                 "train_tokens": np.full(len(out), model_tokens),
-                "base_score": out["base"] + value,
-                "score": out["score"] + value,
+                "base_score": out["base"] + base,
+                "score": out["score"] + score,
             }
         )
 
     model_tokens = model.tokens
-    dealt = rows.mapInArrow(score, "part int, totals binary, keys binary, rows binary, trains binary")
+    dealt = rows.mapInArrow(score, "part int, totals binary, keys binary, rows binary, trains binary, context binary")
     looked_up = dealt.groupBy("part").applyInArrow(look_up, "part int, totals binary, rare binary")
     return looked_up.groupBy("part").applyInArrow(
         total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
