@@ -171,6 +171,7 @@ def _matches(texts: pa.Array, block: BenchmarkBlock) -> tuple[np.ndarray, ...]:
     begin = np.maximum(stripe * slack - slack, words.first[row])
     end = np.minimum(stripe * slack + length + 2 * slack, words.first[row + 1])
     share, stop = np.zeros(len(row)), np.zeros(len(row), np.int64)
+    start = np.zeros(len(row), np.int64)
     order = np.argsort(length, kind="stable")
     at = 0
     while at < len(order):
@@ -183,11 +184,16 @@ def _matches(texts: pa.Array, block: BenchmarkBlock) -> tuple[np.ndarray, ...]:
         b = _spans(words.keys, begin[part], end[part], int((end - begin)[part].max()), 1)
         score, last = _smith_waterman(a, b)
         share[part], stop[part] = score / length[part], begin[part] + last
+        near = np.flatnonzero(share[part] >= MIN_SHARE)
+        if len(near):
+            # Read backwards from its end, the same alignment ends where the passage starts.
+            b = np.where(np.arange(b.shape[1]) < last[near, None], b[near], np.uint64(1))
+            _, first_word = _smith_waterman(a[near, ::-1], b[:, ::-1])
+            start[part[near]] = begin[part[near]] + b.shape[1] - first_word
         at += size
     kept = np.flatnonzero(share >= MIN_SHARE)
-    row, stop = row[kept], stop[kept]
-    start = np.maximum(stop - length[kept], begin[kept])
-    return row, item[kept], share[kept], start - words.first[row], stop - words.first[row]
+    row = row[kept]
+    return row, item[kept], share[kept], start[kept] - words.first[row], stop[kept] - words.first[row]
 
 
 def benchmark_blocks(documents: DataFrame, benchmark: DataFrame) -> list[BenchmarkBlock]:
