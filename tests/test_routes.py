@@ -56,6 +56,20 @@ def test_shortest_paths_equal_all_routes(spark):
     assert rows_of(shortest_paths(spark.createDataFrame([], "a int, b int, s long"), "a", "b", "s")) == []
 
 
+def test_ways_onward_are_not_sorted(spark, monkeypatch):
+    # There are as many ways as triples of nodes; only the best of each pair may take memory.
+    links = spark.createDataFrame([(a, b, 1 + a * b) for a in range(4) for b in range(4)], "a int, b int, s long")
+    plans, checkpoint = [], type(links).checkpoint
+
+    def noted(frame, *options):
+        plans.append(frame._jdf.queryExecution().toString())
+        return checkpoint(frame, *options)
+
+    monkeypatch.setattr(type(links), "checkpoint", noted)
+    assert shortest_paths(links, "a", "b", "s").count() == 12
+    assert any("HashAggregate" in plan for plan in plans) and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_fastest_paths_use_medians(spark, small_dir):
     found = {(r["from_zone"], r["to_zone"]): r for r in zone_fastest_paths(spark, small_dir).collect()}
     assert all(r["direct_seconds"] is None or r["seconds"] <= r["direct_seconds"] for r in found.values())

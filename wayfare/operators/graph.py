@@ -111,15 +111,18 @@ def shortest_paths(links: DataFrame, src: str, dst: str, cost: str) -> DataFrame
     step = links.select(F.col(src).alias("__at"), F.col(dst).alias("__next"), F.col(cost).alias("__step"))
     best = newest = links.withColumn("path", F.array(src, dst))
     while True:
-        longer = newest.join(step, (F.col(dst) == F.col("__at")) & (F.col(src) != F.col("__next")))
-        way = F.struct((F.col(cost) + F.col("__step")).alias("cost"), F.col("__at").alias("at"))
-        longer = longer.groupBy(F.col(src).alias("__src"), "__next").agg(F.min(way).alias("__way"))
+        # A source's paths lie together in a fixed order, so that of equally cheap ways the same one is taken.
+        ordered = newest.repartition(src).sortWithinPartitions(src, F.desc(dst)).select(src, dst, cost)
+        longer = ordered.join(step, (F.col(dst) == F.col("__at")) & (F.col(src) != F.col("__next")))
+        # A plain minimum and its node are kept in a hash table; a minimum of structs would sort all ways.
+        total = F.col(cost) + F.col("__step")
+        longer = longer.groupBy(F.col(src).alias("__src"), "__next").agg(F.min(total).alias("__cost"), F.min_by("__at", total).alias("__via"))
         known = best.select(F.col(src).alias("__src"), F.col(dst).alias("__next"), F.col(cost).alias("__known"))
-        better = longer.join(known, ["__src", "__next"], "left").where("__known is null or __way.cost < __known")
-        newest = better.join(newest, (F.col("__src") == F.col(src)) & (F.col("__way.at") == F.col(dst))).select(
+        better = longer.join(known, ["__src", "__next"], "left").where("__known is null or __cost < __known")
+        newest = better.join(newest, (F.col("__src") == F.col(src)) & (F.col("__via") == F.col(dst))).select(
             F.col("__src").alias(src),
             F.col("__next").alias(dst),
-            F.col("__way.cost").alias(cost),
+            F.col("__cost").alias(cost),
             F.array_append("path", F.col("__next")).alias("path"),
         )
         newest = newest.checkpoint()
