@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -42,5 +44,18 @@ def test_neighbours_equal_all_comparisons(spark, vectors, monkeypatch, cell):
     assert set(found) <= set(usable) and 4001 not in found
 
 
+def test_memory_does_not_grow_with_the_similarities():
+    draw = np.random.default_rng(5)
+    some, others = draw.normal(size=(6000, 4)).astype(np.float32), draw.normal(size=(3000, 4)).astype(np.float32)
+    blocks = list(nearest._similarities(some, others))
+    assert max(block.size for _, block in blocks) <= nearest.AT_ONCE and len(blocks) > 1
+    assert np.allclose(np.concatenate([block for _, block in blocks]), some @ others.T, atol=1e-5)
+    tracemalloc.start()
+    nearest._centres(some, 3000, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < some.shape[0] * 3000 * 4 / 2  # half of what all similarities take
+
+
 def test_no_vectors(spark):
     assert nearest.nearest_neighbors(spark.createDataFrame([], "id long, v array<float>"), "id", "v").count() == 0

@@ -9,6 +9,8 @@ structure need many cells, well clustered ones few.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +26,8 @@ BLOCK = 1 << 15
 #: Vectors that the centres are learnt from, and those that the search is tried with.
 SAMPLE = 1 << 16
 TRIALS = 256
+#: Similarities held at once, so that a task's memory doesn't depend on the size of its cell.
+AT_ONCE = 1 << 21
 
 
 def unit_vectors(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
@@ -43,12 +47,19 @@ def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return units.flatten().to_numpy(zero_copy_only=False).reshape(len(units), -1).astype(np.float32)
 
 
+def _similarities(some: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Similarities of ``some`` to all ``others``, for a few rows at a time, with the first row's place."""
+    step = max(1, AT_ONCE // max(1, len(others)))
+    for begin in range(0, max(1, len(some)), step):
+        yield begin, some[begin : begin + step] @ others.T
+
+
 def _centres(sample: np.ndarray, number: int, rounds: int = 10) -> np.ndarray:
     """Directions that the vectors of ``sample`` gather around."""
     centres = sample[np.random.default_rng(0).choice(len(sample), number, replace=False)]
     for _ in range(rounds):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (sample @ centres.T).argmax(1), sample)
+        np.add.at(sums, np.concatenate([x.argmax(1) for _, x in _similarities(sample, centres)]), sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.maximum(norms, 1e-30), centres)
     return centres
@@ -69,11 +80,11 @@ def _search(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
     def compare(asking: pa.Table, cell: pa.Table) -> pa.Table:
         ids, known, units = asking.column("id").to_numpy(), cell.column("id").to_numpy(), _matrix(cell.column("unit"))
         rows = []
-        for begin in range(0, len(ids), 1024) if len(known) else ():
-            likeness = _matrix(asking.column("unit")[begin : begin + 1024]) @ units.T
-            likeness[ids[begin : begin + 1024, None] == known] = -np.inf
+        for begin, likeness in _similarities(_matrix(asking.column("unit")), units) if len(ids) and len(known) else ():
+            some = ids[begin : begin + len(likeness)]
+            likeness[some[:, None] == known] = -np.inf
             best = np.argpartition(-likeness, min(k, len(known)) - 1, 1)[:, :k]
-            rows.append((np.repeat(ids[begin : begin + 1024], best.shape[1]), known[best].ravel(), np.take_along_axis(likeness, best, 1).ravel()))
+            rows.append((np.repeat(some, best.shape[1]), known[best].ravel(), np.take_along_axis(likeness, best, 1).ravel()))
         found = [np.concatenate(x) for x in zip(*rows)] or [np.zeros(0, ids.dtype), np.zeros(0, ids.dtype), np.zeros(0, np.float32)]
         real = np.isfinite(found[2])
         return pa.table(
@@ -116,7 +127,8 @@ def _of_length(units: DataFrame, k: int, recall: float) -> DataFrame:
     def nearest_cells(number: int) -> Column:
         @F.arrow_udf("array<long>")
         def find(units: pa.Array) -> pa.Array:
-            order = np.argsort(-(_matrix(units) @ centres.value.T), 1, kind="stable")[:, :number]
+            nearness = _similarities(_matrix(units), centres.value)
+            order = np.concatenate([np.argsort(-x, 1, kind="stable")[:, :number].copy() for _, x in nearness])
             return pa.ListArray.from_arrays(np.arange(len(order) + 1) * order.shape[1], order.ravel())
 
         return find("unit")
