@@ -4,7 +4,8 @@ Strict formats with their own checks find e-mail and IP addresses, payment cards
 and phone numbers. Looser patterns propose more spans, which may overlap. Boosted
 trees score them by their format and the words before them. They learn from
 confirmed spans rewritten in looser forms, and from candidates that fail a check,
-such as a card's check digit. The score from which on a candidate is
+such as a card's check digit. All documents take part; examples that look the same
+are counted and weigh as many. The score from which on a candidate is
 taken is set on candidates the trees have not seen. The trees are applied as
 column expressions.
 """
@@ -19,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none, sample_of
+from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none
 
 KINDS = ("email", "ip", "card", "phone")
 _STRICT = {
@@ -37,8 +38,6 @@ _CANDIDATE = {
 }
 _CUES = r"(?i)(mail|phone|tel|call|fax|mobile|contact|card|visa|pay|host|server|address|ip)[^A-Za-z0-9]{0,3}$"
 
-#: Documents with candidates that the trees are trained on, at most, in the order of a hash of doc_id.
-SAMPLE_ROWS = 10_000
 #: Share of taken candidates that must be right.
 MIN_PRECISION = 0.98
 #: Candidates above a score on which a threshold may rest.
@@ -177,14 +176,14 @@ def _score(trees: tuple[tuple[float, Node], ...], features: Column) -> Column:
 
 
 def train(documents: DataFrame) -> PersonalDataModel:
-    """Train trees and threshold on the candidates in ``documents`` (doc_id, text).
+    """Train trees and threshold on all candidates in ``documents`` (doc_id, text).
 
     Without both confirmed spans and candidates that fail a check, or if no threshold
     is precise enough, no candidate is ever taken.
     """
     text = F.col("text")
     any_candidate = "|".join(_CANDIDATE.values())
-    rows = sample_of(documents.select("doc_id", "text"), text.rlike(any_candidate), SAMPLE_ROWS)
+    rows = documents.select("doc_id", "text").where(text.rlike(any_candidate))
     confirmed = _strict_spans(text)
     rows = rows.withColumn("strict", F.flatten(F.array(*confirmed)))
     proposed = rows.select(
@@ -192,17 +191,20 @@ def train(documents: DataFrame) -> PersonalDataModel:
         F.explode(F.flatten(F.array(*(_examples(text, spans, k) for k, spans in enumerate(confirmed))))).alias("example"),
     )
     columns = [F.get("example.features", F.lit(k)).alias(f"f{k}") for k in range(7)]
-    labelled = proposed.select("held_out", "example.label", "example.features", *columns).persist()
+    counted = proposed.groupBy("held_out", "example").agg(F.count("*").cast("double").alias("weight"))
+    # In a fixed order, the same documents give the same trees.
+    counted = counted.sortWithinPartitions("held_out", "example")
+    labelled = counted.select("held_out", "weight", "example.label", "example.features", *columns).persist()
     try:
         fitted = labelled.where("not held_out")
         if fitted.select("label").distinct().count() < 2:
             return PersonalDataModel((), float("inf"))
         assembled = VectorAssembler(inputCols=[f"f{k}" for k in range(7)], outputCol="vector").transform(fitted)
-        booster = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=1)
+        booster = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1)
         model = booster.fit(assembled)
         trees = tuple((w, _node(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees))
-        scored = labelled.where("held_out").select("label", F.round(_score(trees, F.col("features")), 6).alias("score"))
-        table = scored.groupBy("score").agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
+        scored = labelled.where("held_out").select("label", "weight", F.round(_score(trees, F.col("features")), 6).alias("score"))
+        table = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).orderBy(F.desc("score")).collect()
     finally:
         labelled.unpersist()
     threshold, good, total = float("inf"), 0.0, 0

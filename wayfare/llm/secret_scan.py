@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none, sample_of
+from wayfare.llm.expressions import find_spans, let, of_kind, overlaps_none
 
 _ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
@@ -23,9 +23,6 @@ _HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 #: Tokens that the models judge: long, with a letter. Keys may hold no digit.
 _TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 
-#: Documents that secrets and ordinary words are learnt from, at most, in the order of a hash of doc_id.
-SECRET_SAMPLE_ROWS = 20_000
-ORDINARY_SAMPLE_ROWS = 2_000
 #: Characters that the models tell apart; all others count as one more.
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 _GROUPS = len(_ALPHABET) + 1
@@ -60,7 +57,7 @@ def _pairs(token: Column) -> Column:
 
 
 def train(documents: DataFrame) -> SecretModel:
-    """Learn both character models from ``documents`` (doc_id, text).
+    """Learn both character models from all ``documents`` (doc_id, text).
 
     Values that the formats find are the labelled secrets, other words of eight
     letters or more the ordinary strings, as they stand, joined as in names
@@ -68,19 +65,18 @@ def train(documents: DataFrame) -> SecretModel:
     count for neither, since paths and names hold signs as keys do. Counts start at one half, so with
     nothing to learn from every ratio is zero and no token is reported.
     """
-    rows = documents.select("doc_id", "text")
     any_format = "|".join((_ASSIGNED, _ACCESS_KEY, _HEX_KEY))
-    secret = sample_of(rows, F.col("text").rlike(any_format), SECRET_SAMPLE_ROWS)
+    secret = documents.where(F.col("text").rlike(any_format))
     spans = F.flatten(F.array(*_format_spans(F.col("text")).values()))
-    secret = secret.select(F.explode(F.transform(spans, lambda s: F.regexp_extract(s["match"], r"([A-Za-z0-9+/_=.-]+)$", 1))).alias("token"), F.lit(1).alias("kind"))
-    ordinary = sample_of(rows, F.col("text").isNotNull(), ORDINARY_SAMPLE_ROWS)
+    secret = secret.select(F.explode(F.transform(spans, lambda s: F.regexp_extract(s["match"], r"([A-Za-z0-9+/_=.-]+)$", 1))).alias("token"), F.lit(1).alias("kind"), F.lit(1).alias("times"))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z_]{8,}+(?![0-9])"), F.lit(0))
-    ordinary = ordinary.select(F.explode(words).alias("word"))
+    # Words repeat: each is taken apart once.
+    ordinary = documents.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("times"))
     forms = F.array("word", F.repeat(F.initcap("word"), 2), F.upper("word"))
-    ordinary = ordinary.select(F.explode(forms).alias("token"), F.lit(0).alias("kind"))
-    counted = secret.union(ordinary).select("kind", F.explode(_pairs(F.col("token"))).alias("pair"))
+    ordinary = ordinary.select(F.explode(forms).alias("token"), F.lit(0).alias("kind"), "times")
+    counted = secret.union(ordinary).select("kind", "times", F.explode(_pairs(F.col("token"))).alias("pair"))
     counts = [[0.5] * _GROUPS**2 for _ in range(2)]
-    for kind, pair, number in counted.groupBy("kind", "pair").count().collect():  # _GROUPS ** 2 rows of a kind at most
+    for kind, pair, number in counted.groupBy("kind", "pair").agg(F.sum("times")).collect():  # _GROUPS ** 2 rows of a kind at most
         counts[kind][pair] += number
     logs = []
     for table in counts:
